@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.functions.convert import month_start
-from storemart.operators import analytics, audit, enrich, marts, parse, validate
+from storemart.operators import analytics, audit, enrich, hierarchy, marts, parse, validate
 from storemart.operators import ledger as ledger_ops
 from storemart.plans.context import TablesContext
 
@@ -262,3 +262,20 @@ def distinct_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
 def customer_spend_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
     return analytics.customer_spend_quantiles_approx(marts.customer_monthly_mart(c.sales, c.dims))
+
+
+# ---------------------------------------------------------------- hierarchy
+
+
+def management_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.management_chain(_ctx(spark, folder).dims.sales_team)
+
+
+def manager_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    own = (
+        enrich.enriched_daily(c.sales, c.dims)
+        .groupBy("sales_person_id")
+        .agg(F.sum("total_cost").alias("own_sales"))
+    )
+    return hierarchy.manager_rollup(c.dims.sales_team, own)
