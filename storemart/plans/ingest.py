@@ -241,6 +241,7 @@ def ingest_batch(
     base_ledger: DataFrame | None = None,
     run_at: dt.datetime | None = None,
     before_close=None,
+    enforce_gate: bool = True,
 ) -> RunResult:
     """Run one ingestion over the landing snapshot and return what it did.
 
@@ -248,19 +249,21 @@ def ingest_batch(
     no file, no pending CSV file or no valid pending CSV file. With nothing
     pending the run succeeds and writes nothing. ``before_close`` is called
     with the run's result after the load and before the closing events, so a
-    caller can publish marts inside the run.
+    caller can publish marts inside the run. A stream passes
+    ``enforce_gate=False``: its micro-batches never fail for lack of valid
+    files, they only record and quarantine the rejects.
     """
     run_at = run_at or now_utc()
     batch_id = _millis(run_at)
     plan, ledger, gate = prepare_run(spark, landing, state, base_ledger, batch_id)
     outcome = gate["outcome"]
-    if outcome in ledger_ops.FAILING_OUTCOMES:
+    if outcome in ledger_ops.FAILING_OUTCOMES and enforce_gate:
         raise ledger_ops.BatchGateError(outcome)
     counts = plan.agg(
         F.count_if(F.col("verdict") == "accepted").alias("a"), F.count_if(F.col("verdict") == "rejected").alias("r")
     ).first()
     result = RunResult(outcome, None, gate["n_listed"], gate["n_pending"], counts["a"] or 0, counts["r"] or 0, None, [])
-    if outcome == "nothing_pending":
+    if outcome in ("nothing_pending", "no_files"):
         result.sales = spark.createDataFrame([], SALES_SCHEMA)
         return result
     register_run(spark, state, plan, ledger, run_at)
