@@ -16,7 +16,7 @@ def normalise(value):
             return "nan"
         return float(f"{value:.9g}")
     if isinstance(value, decimal.Decimal):
-        return str(value.quantize(decimal.Decimal("0.01"))) if value == value.to_integral_value() or True else str(value)
+        return str(value.quantize(decimal.Decimal("0.01")))
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
