@@ -38,9 +38,14 @@ def unquote(field: Column) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """The record's fields as text, quotes removed; an empty field is ''."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, unquote)
+    """The record's fields as text, quotes removed; an empty field is ''.
+
+    Lines without a quote character, the common case, take a plain split on
+    commas; only quoted lines go through the field pattern.
+    """
+    quoted = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    plain = F.when(line == "", F.array().cast("array<string>")).otherwise(F.split(line, ",", -1))
+    return F.when(F.instr(line, '"') > 0, F.transform(quoted, unquote)).otherwise(plain)
 
 
 def nonempty(field: Column) -> Column:

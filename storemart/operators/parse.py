@@ -27,7 +27,7 @@ def accepted_files(catalog: DataFrame) -> DataFrame:
 def _records(landing: Landing, catalog: DataFrame) -> DataFrame:
     """Data lines of accepted files with their parsed fields and the file's column positions."""
     acc = accepted_files(catalog).select("file_path", "positions", "extra_positions")
-    acc = broadcast_if_small(acc)
+    acc = broadcast_if_small(acc, bound=landing.files)
     return (
         landing.lines.where(F.col("line_no") > 1)
         .join(acc, "file_path")

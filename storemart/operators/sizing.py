@@ -10,11 +10,28 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The count is taken on a probe that stops after ``max_rows + 1`` rows, so
+    ``bound`` is an optional cheaper frame with at least as many rows as
+    ``df`` (for example the file listing for a per-file table); it is
+    counted instead. The count stops after ``max_rows + 1`` rows, so
     checking a large side costs at most that many rows.
     """
-    n = df.limit(max_rows + 1).count()
+    probe = df if bound is None else bound
+    n = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small input over every core.
+
+    When a scan yields fewer partitions than the cluster has cores (a small
+    input stored in few files), hash-partition it on ``keys`` so the
+    per-row work that follows runs in parallel. Large inputs already have
+    enough partitions and are left as they are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

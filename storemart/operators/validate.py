@@ -71,21 +71,27 @@ def data_line_counts(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1).groupBy("file_path").agg(F.count(F.lit(1)).alias("data_lines"))
 
 
-def file_catalog(landing: Landing) -> DataFrame:
+def file_catalog(landing: Landing, with_counts: bool = True) -> DataFrame:
     """One row per listed file with everything ingestion decides about it.
 
     Columns: file_path, file_name, size_bytes, modified_at, route, header,
     missing, extras, reason, verdict, missing_count, data_lines, and for the
     parser ``positions`` (1-based index of each mandatory name in the header)
     and ``extra_positions`` (indexes of the sorted extra names).
+
+    The verdict needs only line 1 of each file; ``with_counts=False`` skips
+    the pass over all lines that counts data lines (``data_lines`` is then
+    NULL), which is what record parsing uses.
     """
     files = landing.files
     headers = header_lines(landing.lines)
-    counts = data_line_counts(landing.lines)
+    df = files.join(headers, "file_path", "left")
+    if with_counts:
+        df = df.join(data_line_counts(landing.lines), "file_path", "left")
+    else:
+        df = df.withColumn("data_lines", F.lit(None).cast("bigint"))
     df = (
-        files.join(headers, "file_path", "left")
-        .join(counts, "file_path", "left")
-        .withColumn("route", route_column(F.col("file_path")))
+        df.withColumn("route", route_column(F.col("file_path")))
         .withColumn(
             "header",
             F.when(F.col("route") == "csv", F.coalesce("header", F.array().cast("array<string>"))),
@@ -112,7 +118,7 @@ def file_catalog(landing: Landing) -> DataFrame:
         reason.alias("reason"),
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("verdict"),
         F.when(F.col("route") == "error", F.lit(0)).otherwise(F.size("missing")).cast("int").alias("missing_count"),
-        F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
+        (F.coalesce(F.col("data_lines"), F.lit(0)) if with_counts else F.col("data_lines")).cast("bigint").alias("data_lines"),
         positions.alias("positions"),
         extra_positions.alias("extra_positions"),
     )

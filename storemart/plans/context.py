@@ -41,9 +41,14 @@ class TablesContext:
     def catalog(self) -> DataFrame:
         return validate.file_catalog(self.landing)
 
+    @cached_property
+    def header_catalog(self) -> DataFrame:
+        """The catalog without data-line counts: all that record parsing needs."""
+        return validate.file_catalog(self.landing, with_counts=False)
+
     @cached_property
     def conformed(self) -> DataFrame:
-        return parse.conform_schema(self.landing, self.catalog)
+        return parse.conform_schema(self.landing, self.header_catalog)
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -44,7 +44,7 @@ def file_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.header_drift_summary(_ctx(spark, folder).catalog)
+    return validate.header_drift_summary(_ctx(spark, folder).header_catalog)
 
 
 # ------------------------------------------------------------------ records
@@ -52,12 +52,12 @@ def header_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    return parse.csv_scan(c.landing, c.catalog)
+    return parse.csv_scan(c.landing, c.header_catalog)
 
 
 def fold_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    return parse.fold_extra_columns(c.landing, c.catalog)
+    return parse.fold_extra_columns(c.landing, c.header_catalog)
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    return parse.cast_failure_report(c.landing, c.catalog)
+    return parse.cast_failure_report(c.landing, c.header_catalog)
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    return audit.duplicate_sale_lines(c.landing, c.catalog)
+    return audit.duplicate_sale_lines(c.landing, c.header_catalog)
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    return audit.late_arrivals(c.conformed, c.catalog)
+    return audit.late_arrivals(c.conformed, c.header_catalog)
 
 
 def total_cost_mismatch(spark: SparkSession, folder: str) -> DataFrame:

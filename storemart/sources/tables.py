@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storemart.operators.sizing import spread
 from storemart.schema import DIMENSIONS, LEDGER_SCHEMA
 
 
@@ -53,7 +54,7 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
         F.col("line_no").cast("int"),
         F.col("line").cast("string"),
     )
-    return Landing(files, lines)
+    return Landing(files, spread(lines, "file_path", "line_no"))
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
