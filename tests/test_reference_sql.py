@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from storemart.plans import reports
+from storemart.plans import jobs, reports
 from storemart.plans import sql as refsql
 from tests.compare import diff
 
@@ -29,11 +29,17 @@ def duck(data_root):
     return cons
 
 
-@pytest.mark.parametrize("name", refsql.names())
-def test_report_equals_reference(spark, duck, name):
+REPORTS = [n for n in refsql.names() if hasattr(reports, n)]
+JOBS = ["ingest_batch", "ledger_register", "ledger_close", "quarantine_sink", "dimension_load", "daily_sales_run",
+        "customer_mart_job", "file_sink", "snapshot_publish", "sales_team_mart_job", "partitioned_sink"]
+
+
+@pytest.mark.parametrize("name", REPORTS + JOBS)
+def test_query_equals_reference(spark, duck, name):
+    fn = getattr(reports, name, None) or getattr(jobs, name)
     for folder, con in duck.items():
-        df = getattr(reports, name)(spark, folder)
-        cur = con.execute(refsql.reference_sql(name))
+        df = fn(spark, folder)
+        cur = con.execute(refsql.statement_for(name))
         assert [c[0] for c in cur.description] == df.columns
         msg = diff([tuple(r) for r in df.collect()], cur.fetchall())
         assert not msg, f"{folder}: {msg}"
