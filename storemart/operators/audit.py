@@ -13,7 +13,7 @@ from storemart.sources.tables import Landing
 
 def duplicate_sale_lines(landing: Landing, catalog: DataFrame) -> DataFrame:
     """file_path, line, occurrences, first_line_no for data lines repeated inside one accepted file."""
-    accepted = broadcast_if_small(catalog.where(F.col("verdict") == "accepted").select("file_path"))
+    accepted = broadcast_if_small(catalog.where(F.col("verdict") == "accepted").select("file_path"), bound=landing.files)
     return (
         landing.lines.where(F.col("line_no") > 1)
         .join(accepted, "file_path", "left_semi")

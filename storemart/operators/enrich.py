@@ -56,17 +56,17 @@ def seller_side(team: DataFrame) -> DataFrame:
 
 
 def join_customer(sales: DataFrame, customer: DataFrame) -> DataFrame:
-    side = broadcast_if_small(customer_side(customer))
+    side = broadcast_if_small(customer_side(customer), bound=customer)
     return sales.select(*SALE_KEYS).join(side, "customer_id").select(*SALE_KEYS, *CUSTOMER_ATTRS)
 
 
 def join_store(sales: DataFrame, store: DataFrame) -> DataFrame:
-    side = broadcast_if_small(store_side(store))
+    side = broadcast_if_small(store_side(store), bound=store)
     return sales.select(*SALE_KEYS).join(side, "store_id").select(*SALE_KEYS, *STORE_ATTRS)
 
 
 def join_sales_team(sales: DataFrame, team: DataFrame) -> DataFrame:
-    side = broadcast_if_small(seller_side(team))
+    side = broadcast_if_small(seller_side(team), bound=team)
     return sales.select(*SALE_KEYS).join(side, "sales_person_id").select(*SALE_KEYS, *SELLER_ATTRS)
 
 
@@ -77,9 +77,9 @@ def star_enrich(sales: DataFrame, dims: Dimensions) -> DataFrame:
     one join that may shuffle sees only surviving rows.
     """
     df = sales.select(*SALE_KEYS)
-    df = df.join(broadcast_if_small(store_side(dims.store)), "store_id")
-    df = df.join(broadcast_if_small(seller_side(dims.sales_team)), "sales_person_id")
-    df = df.join(broadcast_if_small(customer_side(dims.customer)), "customer_id")
+    df = df.join(broadcast_if_small(store_side(dims.store), bound=dims.store), "store_id")
+    df = df.join(broadcast_if_small(seller_side(dims.sales_team), bound=dims.sales_team), "sales_person_id")
+    df = df.join(broadcast_if_small(customer_side(dims.customer), bound=dims.customer), "customer_id")
     return df.select(*ENRICHED_COLUMNS)
 
 
@@ -109,9 +109,12 @@ def enriched_daily(sales: DataFrame, dims: Dimensions) -> DataFrame:
             F.sum("total_cost").alias("total_cost"),
         )
     )
-    pre = pre.join(broadcast_if_small(key_set(dims.store, "id", "store_id")), "store_id", "left_semi")
-    pre = pre.join(broadcast_if_small(key_set(dims.sales_team, "id", "sales_person_id")), "sales_person_id", "left_semi")
-    pre = pre.join(broadcast_if_small(key_set(dims.customer, "customer_id", "customer_id")), "customer_id", "left_semi")
+    stores = key_set(dims.store, "id", "store_id")
+    sellers = key_set(dims.sales_team, "id", "sales_person_id")
+    customers = key_set(dims.customer, "customer_id", "customer_id")
+    pre = pre.join(broadcast_if_small(stores, bound=dims.store), "store_id", "left_semi")
+    pre = pre.join(broadcast_if_small(sellers, bound=dims.sales_team), "sales_person_id", "left_semi")
+    pre = pre.join(broadcast_if_small(customers, bound=dims.customer), "customer_id", "left_semi")
     return pre
 
 
@@ -121,9 +124,9 @@ def orphan_flags(sales: DataFrame, dims: Dimensions) -> DataFrame:
     store = key_set(dims.store, "id", "store_id").withColumn("_s", F.lit(True))
     team = key_set(dims.sales_team, "id", "sales_person_id").withColumn("_t", F.lit(True))
     df = (
-        sales.join(broadcast_if_small(store), "store_id", "left")
-        .join(broadcast_if_small(team), "sales_person_id", "left")
-        .join(broadcast_if_small(cust), "customer_id", "left")
+        sales.join(broadcast_if_small(store, bound=dims.store), "store_id", "left")
+        .join(broadcast_if_small(team, bound=dims.sales_team), "sales_person_id", "left")
+        .join(broadcast_if_small(cust, bound=dims.customer), "customer_id", "left")
     )
     reason = (
         F.when(F.col("_c").isNull(), F.lit("customer"))
@@ -164,7 +167,7 @@ def latest_listing(product: DataFrame) -> DataFrame:
 
 
 def join_product_flagged(sales: DataFrame, product: DataFrame) -> DataFrame:
-    listing = broadcast_if_small(latest_listing(product))
+    listing = broadcast_if_small(latest_listing(product), bound=product)
     return sales.join(listing, "product_name", "left").select(
         *SALES_COLUMNS, "current_price", "old_price", "expiry_date", F.col("_listed").isNotNull().alias("matched")
     )

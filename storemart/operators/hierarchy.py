@@ -27,7 +27,9 @@ def _cut_lineage(df: DataFrame, step: int) -> DataFrame:
 def walk_chains(team: DataFrame) -> DataFrame:
     """id, top_id, depth, broken, cyclic, path (members reached by steps, in order)."""
     members = team.select("id", "manager_id").where(F.col("id").isNotNull()).dropDuplicates(["id"])
-    edges = broadcast_if_small(members.select(F.col("id").alias("next_id"), F.col("manager_id").alias("next_manager")))
+    edges = broadcast_if_small(
+        members.select(F.col("id").alias("next_id"), F.col("manager_id").alias("next_manager")), bound=team
+    )
     walks = members.select(
         "id",
         F.col("id").alias("at"),

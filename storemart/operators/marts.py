@@ -32,7 +32,8 @@ def customer_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
             full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
             "address",
             "phone_number",
-        )
+        ),
+        bound=dims.customer,
     )
     return totals.join(customers, "customer_id").select(*CUSTOMER_MART_COLUMNS)
 
@@ -66,7 +67,8 @@ def sales_team_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
         dims.sales_team.select(
             F.col("id").alias("sales_person_id"),
             full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
-        )
+        ),
+        bound=dims.sales_team,
     )
     return totals.join(sellers, "sales_person_id").select(
         "store_id", "sales_person_id", "full_name", "sales_month", "total_sales"

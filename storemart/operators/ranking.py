@@ -38,19 +38,39 @@ def rank_positions(n: int, fractions: list[float]) -> list[int]:
     return [max(1, math.ceil(f * n - 1e-9)) for f in fractions]
 
 
+def _bucket_of(metric_col: str, value_col: str, bounds: dict) -> Column:
+    """Index of the value range a row falls in, from literal upper bounds per metric."""
+    expr = None
+    for metric, ups in bounds.items():
+        per_metric = F.lit(len(ups))
+        for i in reversed(range(len(ups))):
+            per_metric = F.when(F.col(value_col) <= F.lit(ups[i]), F.lit(i)).otherwise(per_metric)
+        cond = F.col(metric_col) == F.lit(metric)
+        expr = F.when(cond, per_metric) if expr is None else expr.when(cond, per_metric)
+    return expr
+
+
 def kth_smallest(df: DataFrame, metric_col: str, value_col: str, positions: dict[str, list[int]]) -> dict:
     """Exact k-th smallest values of several metrics at once.
 
-    ``df`` holds (metric, value) rows. Values are counted per distinct value,
-    range partitioned on (metric, value), and a running count is taken inside
-    each partition plus the counts of all earlier partitions of the same
-    metric (a table of one row per partition). The answer for position k is
-    the least value whose running count reaches k. Only the requested values
-    (a few per metric) reach the driver.
+    ``df`` holds (metric, value) rows. Values are counted per distinct value
+    and cut into contiguous value ranges by approximate quantiles (a few
+    literal bounds per metric, so every evaluation assigns a row to the same
+    range). A running count inside each range plus the counts of all
+    earlier ranges of the metric gives every distinct value its position;
+    the answer for position k is the least value whose running count reaches
+    k. No range holds more than a share of the distinct values, and only the
+    requested values reach the driver.
     """
     counts = df.groupBy(metric_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = counts.repartitionByRange(n_parts, metric_col, value_col).withColumn("_p", F.spark_partition_id())
+    n_ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    fractions = [i / n_ranges for i in range(1, n_ranges)]
+    bounds = {}
+    if fractions:
+        for r in counts.groupBy(metric_col).agg(F.percentile_approx(value_col, fractions, 10_000).alias("b")).collect():
+            bounds[r[metric_col]] = sorted(set(r["b"]))
+    bucket = _bucket_of(metric_col, value_col, bounds) if bounds else F.lit(0)
+    ranged = counts.withColumn("_p", bucket)
     part_totals = ranged.groupBy(metric_col, "_p").agg(F.sum("_n").alias("_pn"))
     before = Window.partitionBy(metric_col).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(

@@ -150,7 +150,7 @@ def quarantine_rows(landing: Landing, rejected: DataFrame) -> DataFrame:
 
     A rejected zero-byte file gives one row with NULL line_no and line.
     """
-    rej = broadcast_if_small(rejected.select("file_path", "reason"))
+    rej = broadcast_if_small(rejected.select("file_path", "reason"), bound=landing.files)
     lines = landing.lines.join(rej, "file_path").select(
         "file_path", "reason", "line_no", strip_cr(F.col("line")).alias("line")
     )
@@ -212,7 +212,7 @@ def register_run(spark: SparkSession, state: IngestState, plan: DataFrame, ledge
 def load_run(landing: Landing, state: IngestState, plan: DataFrame, batch_id: int) -> str:
     """Conform the accepted pending files and write them as the run's batch."""
     accepted = plan.where(F.col("verdict") == "accepted")
-    keep = broadcast_if_small(accepted.select("file_path"))
+    keep = broadcast_if_small(accepted.select("file_path"), bound=landing.files)
     scoped = Landing(landing.files.join(keep, "file_path", "left_semi"), landing.lines.join(keep, "file_path", "left_semi"))
     conformed = parse.conform_schema(scoped, accepted)
     return write_batch(conformed, state, batch_id)
