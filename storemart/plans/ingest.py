@@ -107,13 +107,37 @@ STORED_SALES_SCHEMA = T.StructType(
 )
 
 
-def read_sales(spark: SparkSession, state: IngestState, with_lineage: bool = False) -> DataFrame:
-    """The committed sales: for every source file, only the rows of its newest committed batch."""
+def months_filter(month, months: list):
+    """Membership in a list of months where None stands for the NULL month."""
+    dated = [m for m in months if m is not None]
+    cond = month.isin(dated) if dated else F.lit(False)
+    if any(m is None for m in months):
+        cond = cond | month.isNull()
+    return cond
+
+
+def read_sales(
+    spark: SparkSession, state: IngestState, with_lineage: bool = False, months: list | None = None
+) -> DataFrame:
+    """The committed sales: for every source file, only the rows of its newest committed batch.
+
+    ``months`` keeps only sales of those months (None for undated sales);
+    the filter is on the stored month column, so it reaches the Parquet scan
+    and skips row groups of other months. The newest-batch rule is decided
+    on all months, so a file's superseded rows never reappear.
+    """
     batches = committed_subfolders(spark, state.sales_dir, "batch=")
     if not batches:
         rows = spark.createDataFrame([], STORED_SALES_SCHEMA)
     else:
         rows = spark.read.schema(STORED_SALES_SCHEMA).parquet(*batches)
+    if months is not None:
+        newest_of = rows.select("source_file", "batch_id")
+        rows = rows.where(months_filter(F.col("sales_month"), months))
+        newest = newest_of.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
+        visible = rows.join(broadcast_if_small(newest), ["source_file", "batch_id"], "left_semi")
+        cols = [*SALES_COLUMNS, "source_file", "batch_id", "sales_month"] if with_lineage else SALES_COLUMNS
+        return visible.select(*cols)
     newest = rows.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
     visible = rows.join(broadcast_if_small(newest), ["source_file", "batch_id"], "left_semi")
     if with_lineage:

@@ -69,13 +69,7 @@ def read_sales_team_mart(spark: SparkSession, path: str) -> DataFrame:
     return file_sinks.read_partitioned(spark, path, SALES_TEAM_MART_SCHEMA)
 
 
-def in_months(month: "F.Column", months: list) -> "F.Column":
-    """Membership in a list of months where None stands for the NULL month."""
-    dated = [m for m in months if m is not None]
-    cond = month.isin(dated) if dated else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | month.isNull()
-    return cond
+in_months = ingest.months_filter
 
 
 def refresh_customer_mart(sales: DataFrame, dims: Dimensions, months: list, folder_path: str) -> None:
@@ -120,7 +114,7 @@ def daily_sales_run(
 
     def refresh(result: ingest.RunResult) -> None:
         rows_loaded[0] = result.sales.count()
-        all_sales = ingest.read_sales(spark, state)
+        all_sales = ingest.read_sales(spark, state, months=result.affected_months)
         refresh_customer_mart(all_sales, dims, result.affected_months, customer_dir)
         refresh_sales_team_mart(all_sales, dims, result.affected_months, team_dir)
         version = file_sinks.epoch_millis()
