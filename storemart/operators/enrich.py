@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.operators.sizing import broadcast_if_small
+from storemart.operators.sizing import broadcast_if_small, fits_broadcast
 from storemart.schema import SALES_COLUMNS
 from storemart.sources.tables import Dimensions
 
@@ -83,9 +83,14 @@ def star_enrich(sales: DataFrame, dims: Dimensions) -> DataFrame:
     return df.select(*ENRICHED_COLUMNS)
 
 
-def key_set(df: DataFrame, key: str, alias: str) -> DataFrame:
-    """Distinct non-NULL keys of a dimension, renamed for a semi join."""
-    return df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
+def key_set(df: DataFrame, key: str, alias: str, distinct: bool = False) -> DataFrame:
+    """Non-NULL keys of a dimension, renamed for a join.
+
+    A semi join needs no de-duplication (a repeated key never repeats a
+    row); ``distinct=True`` is for outer joins, where it would.
+    """
+    keys = df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull())
+    return keys.distinct() if distinct else keys
 
 
 def enriched_daily(sales: DataFrame, dims: Dimensions) -> DataFrame:
@@ -118,11 +123,47 @@ def enriched_daily(sales: DataFrame, dims: Dimensions) -> DataFrame:
     return pre
 
 
+def enriched_rollup(sales: DataFrame, dims: Dimensions, keys: list, customer_filter: bool = True) -> DataFrame:
+    """Surviving sales totalled by ``keys``: n_rows, n_costed, total_cost (exact sum, NULL when none).
+
+    The store and staff semi joins are broadcasts. When the customer keys
+    also fit a broadcast, their semi join runs before the aggregation, so the
+    only shuffle is the one at the caller's grain, after map-side partial
+    aggregation. Otherwise the sales are first totalled per customer and
+    grain, the much smaller result meets the customer keys in a shuffle
+    join, and the totals are merged. ``customer_filter=False`` leaves the
+    customer match to the caller (an inner join that adds customer columns).
+    """
+    df = sales.where(
+        F.col("customer_id").isNotNull() & F.col("store_id").isNotNull() & F.col("sales_person_id").isNotNull()
+    )
+    df = df.join(broadcast_if_small(key_set(dims.store, "id", "store_id"), bound=dims.store), "store_id", "left_semi")
+    sellers = key_set(dims.sales_team, "id", "sales_person_id")
+    df = df.join(broadcast_if_small(sellers, bound=dims.sales_team), "sales_person_id", "left_semi")
+    measures = [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("total_cost").alias("n_costed"),
+        F.sum("total_cost").alias("total_cost"),
+    ]
+    customers = key_set(dims.customer, "customer_id", "customer_id")
+    if not customer_filter:
+        return df.groupBy(*keys).agg(*measures)
+    if fits_broadcast(customers, bound=dims.customer):
+        return df.join(F.broadcast(customers), "customer_id", "left_semi").groupBy(*keys).agg(*measures)
+    keeps_customer = "customer_id" in [k for k in keys if isinstance(k, str)]
+    grain = keys if keeps_customer else ["customer_id", *keys]
+    pre = df.groupBy(*grain).agg(*measures).join(customers, "customer_id", "left_semi")
+    drop = {"n_rows", "n_costed", "total_cost"} | (set() if keeps_customer else {"customer_id"})
+    return pre.groupBy(*[c for c in pre.columns if c not in drop]).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_costed").alias("n_costed"), F.sum("total_cost").alias("total_cost")
+    )
+
+
 def orphan_flags(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """The sales with ``reason``: the first dimension that fails to match, NULL for kept sales."""
-    cust = key_set(dims.customer, "customer_id", "customer_id").withColumn("_c", F.lit(True))
-    store = key_set(dims.store, "id", "store_id").withColumn("_s", F.lit(True))
-    team = key_set(dims.sales_team, "id", "sales_person_id").withColumn("_t", F.lit(True))
+    cust = key_set(dims.customer, "customer_id", "customer_id", distinct=True).withColumn("_c", F.lit(True))
+    store = key_set(dims.store, "id", "store_id", distinct=True).withColumn("_s", F.lit(True))
+    team = key_set(dims.sales_team, "id", "sales_person_id", distinct=True).withColumn("_t", F.lit(True))
     df = (
         sales.join(broadcast_if_small(store, bound=dims.store), "store_id", "left")
         .join(broadcast_if_small(team, bound=dims.sales_team), "sales_person_id", "left")

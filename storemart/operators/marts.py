@@ -1,9 +1,9 @@
 """The two monthly marts and the sales incentive.
 
-Both marts aggregate the enriched sales. They start from the day-grain
-pre-aggregate of :func:`storemart.operators.enrich.enriched_daily`, so each
-mart's shuffle carries partial sums instead of sale rows, and the dimension
-attributes are attached after aggregation.
+Both marts aggregate the enriched sales at their own grain with
+:func:`storemart.operators.enrich.enriched_rollup`, so each mart's shuffle
+carries partial sums instead of sale rows, and the dimension attributes are
+attached after aggregation.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemart.functions.convert import full_name, month_start, month_text
-from storemart.operators.enrich import enriched_daily
+from storemart.operators.enrich import enriched_rollup
 from storemart.operators.sizing import broadcast_if_small
 from storemart.schema import CUSTOMER_MART_COLUMNS, SALES_TEAM_MART_COLUMNS
 from storemart.sources.tables import Dimensions
@@ -22,9 +22,9 @@ from storemart.sources.tables import Dimensions
 
 def customer_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """customer_id, full_name, address, phone_number, sales_date_month, total_sales."""
-    daily = enriched_daily(sales, dims)
-    totals = daily.groupBy("customer_id", month_start(F.col("sales_date")).alias("sales_date_month")).agg(
-        F.sum("total_cost").cast("decimal(18,2)").alias("total_sales")
+    keys = ["customer_id", month_start(F.col("sales_date")).alias("sales_date_month")]
+    totals = enriched_rollup(sales, dims, keys, customer_filter=False).select(
+        "customer_id", "sales_date_month", F.col("total_cost").cast("decimal(18,2)").alias("total_sales")
     )
     customers = broadcast_if_small(
         dims.customer.select(
@@ -59,9 +59,9 @@ def customer_month_window_total(enriched: DataFrame, mart: DataFrame) -> DataFra
 
 def sales_team_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """store_id, sales_person_id, full_name, sales_month ('yyyy-MM'), total_sales."""
-    daily = enriched_daily(sales, dims)
-    totals = daily.groupBy("store_id", "sales_person_id", month_text(F.col("sales_date")).alias("sales_month")).agg(
-        F.sum("total_cost").cast("decimal(18,2)").alias("total_sales")
+    keys = ["store_id", "sales_person_id", month_text(F.col("sales_date")).alias("sales_month")]
+    totals = enriched_rollup(sales, dims, keys).select(
+        "store_id", "sales_person_id", "sales_month", F.col("total_cost").cast("decimal(18,2)").alias("total_sales")
     )
     sellers = broadcast_if_small(
         dims.sales_team.select(

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> bool:
+    """Whether ``df`` (or its cheaper upper ``bound``) has at most ``max_rows`` rows."""
+    probe = df if bound is None else bound
+    return probe.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to a shuffle join.
 
@@ -18,9 +24,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     counted instead. The count stops after ``max_rows + 1`` rows, so
     checking a large side costs at most that many rows.
     """
-    probe = df if bound is None else bound
-    n = probe.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, bound) else df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
