@@ -91,7 +91,7 @@ def append_events(
     """Stamp ``events`` with ids and time ``at`` and append them as one committed sub-folder."""
     stamped = ledger_ops.stamp_events(events, ledger, at, closing)
     path = f"{state.ledger_dir}/events={_millis(at)}-{tag}"
-    stamped.coalesce(1).write.mode("overwrite").parquet(path)
+    stamped.write.mode("overwrite").parquet(path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
@@ -219,7 +219,6 @@ def prepare_run(
     (
         pending.select("file_path")
         .join(catalog.drop("header", "missing", "extras"), "file_path")
-        .coalesce(1)
         .write.mode("overwrite")
         .parquet(plan_path)
     )

@@ -28,6 +28,9 @@ SALES_TEAM_MART_SCHEMA = T.StructType(
 )
 
 CUSTOMER_PARTITIONS = ["sales_date_month"]
+# A month of the customer mart holds a row per active customer, so each month
+# folder is written as several files, split by customer.
+CUSTOMER_FILES_PER_MONTH = 4
 SALES_TEAM_PARTITIONS = ["sales_month", "store_id"]
 
 
@@ -41,7 +44,7 @@ def sales_team_mart_rows(sales: DataFrame, dims: Dimensions) -> DataFrame:
 
 def _static_overwrite_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
     (
-        df.repartition(*cols)
+        df.repartition(*cols, F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_FILES_PER_MONTH)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
@@ -75,7 +78,13 @@ in_months = ingest.months_filter
 def refresh_customer_mart(sales: DataFrame, dims: Dimensions, months: list, folder_path: str) -> None:
     """Recompute the customer mart for ``months`` over all sales and rewrite only those month partitions."""
     scoped = sales.where(in_months(month_start(F.col("sales_date")), months))
-    file_sinks.write_partitioned(customer_mart_rows(scoped, dims), folder_path, CUSTOMER_PARTITIONS)
+    file_sinks.write_partitioned(
+        customer_mart_rows(scoped, dims),
+        folder_path,
+        CUSTOMER_PARTITIONS,
+        spread_by="customer_id",
+        files_per_partition=CUSTOMER_FILES_PER_MONTH,
+    )
 
 
 def refresh_sales_team_mart(sales: DataFrame, dims: Dimensions, months: list, folder_path: str) -> None:

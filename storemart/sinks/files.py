@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORMATS = ("parquet", "csv", "json", "orc")
@@ -37,14 +38,26 @@ def read_frame(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return r.load(path).select(*[f.name for f in schema.fields])
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    fmt: str = "parquet",
+    spread_by: str | None = None,
+    files_per_partition: int = 1,
+) -> None:
     """Write a folder tree, one level per partition column, replacing only the partitions written.
 
-    Rows are first hash-partitioned on the partition columns so every leaf
-    folder is written by one task as one file.
+    Rows are hash-partitioned on the partition columns first, so each leaf
+    folder gets one file; with ``spread_by`` a leaf is split into
+    ``files_per_partition`` files by a hash of that column, so a large leaf
+    is written by several tasks.
     """
+    keys = [F.col(c) for c in partition_cols]
+    if spread_by and files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(spread_by), F.lit(files_per_partition)))
     (
-        df.repartition(*partition_cols)
+        df.repartition(*keys)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
