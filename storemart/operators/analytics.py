@@ -236,3 +236,32 @@ def year_over_year_store(sales: DataFrame) -> DataFrame:
         (F.col("total_sales") - F.col("prior_year_total")).cast("decimal(18,2)").alias("change"),
         _ratio(F.col("total_sales"), F.col("prior_year_total")).alias("ratio"),
     )
+
+
+def seller_store_assignment(sales: DataFrame) -> DataFrame:
+    """Where each seller actually sells: one row per (sales_person_id, store_id).
+
+    The staff table has no store column, so a seller's store is only seen in
+    the sales. n_sales and total_sales are the seller's records and exact
+    total in that store; share is that store's part of the seller's records;
+    is_primary marks the store with the most records (ties go to the smallest
+    store id). Sellers and stores absent from the dimensions are kept.
+    """
+    per_store = (
+        sales.where(F.col("sales_person_id").isNotNull() & F.col("store_id").isNotNull())
+        .groupBy("sales_person_id", "store_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_sales"),
+            F.sum("total_cost").cast("decimal(18,2)").alias("total_sales"),
+        )
+    )
+    seller = Window.partitionBy("sales_person_id")
+    best = F.max(F.struct(F.col("n_sales"), (-F.col("store_id")).alias("neg_store"))).over(seller)
+    return per_store.select(
+        "sales_person_id",
+        "store_id",
+        "n_sales",
+        "total_sales",
+        (F.col("n_sales") / F.sum("n_sales").over(seller)).alias("share"),
+        (F.col("store_id") == -best["neg_store"]).alias("is_primary"),
+    )

@@ -279,3 +279,7 @@ def manager_rollup(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("total_cost").alias("own_sales"))
     )
     return hierarchy.manager_rollup(c.dims.sales_team, own)
+
+
+def seller_store_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seller_store_assignment(_ctx(spark, folder).sales)
