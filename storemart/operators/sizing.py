@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> bool:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None) -> bool:
     """Whether ``df`` (or its cheaper upper ``bound``) has at most ``max_rows`` rows."""
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     probe = df if bound is None else bound
     return probe.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to a shuffle join.
 
     ``bound`` is an optional cheaper frame with at least as many rows as
