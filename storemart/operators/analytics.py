@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemart.functions.convert import month_start
-from storemart.operators.enrich import enriched_daily
+from storemart.operators.enrich import enriched_daily, enriched_rollup
 from storemart.operators.ranking import kth_smallest, rank_positions, top_k_with_ties
 from storemart.sources.tables import Dimensions
 
@@ -104,12 +104,8 @@ def customer_segments_approx(
 
 
 def new_vs_returning_customers(sales: DataFrame, dims: Dimensions) -> DataFrame:
-    monthly = (
-        enriched_daily(sales, dims)
-        .where(F.col("sales_date").isNotNull())
-        .groupBy("customer_id", month_start(F.col("sales_date")).alias("month"))
-        .agg(F.lit(1).alias("_x"))
-    )
+    dated = sales.where(F.col("sales_date").isNotNull())
+    monthly = enriched_rollup(dated, dims, ["customer_id", month_start(F.col("sales_date")).alias("month")])
     first = Window.partitionBy("customer_id")
     flagged = monthly.withColumn("_new", F.col("month") == F.min("month").over(first))
     return flagged.groupBy("month").agg(

@@ -273,10 +273,8 @@ def management_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 def manager_rollup(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
-    own = (
-        enrich.enriched_daily(c.sales, c.dims)
-        .groupBy("sales_person_id")
-        .agg(F.sum("total_cost").alias("own_sales"))
+    own = enrich.enriched_rollup(c.sales, c.dims, ["sales_person_id"]).select(
+        "sales_person_id", F.col("total_cost").alias("own_sales")
     )
     return hierarchy.manager_rollup(c.dims.sales_team, own)
 
