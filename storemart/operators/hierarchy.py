@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.operators.sizing import broadcast_if_small
+from storemart.session import shared_dir
 
-CHECKPOINT_EVERY = 8
+def _cut_lineage(df: DataFrame) -> DataFrame:
+    """Write a step's walks to the shared checkpoint folder, so later steps start from files.
 
-
-def _cut_lineage(df: DataFrame, step: int) -> DataFrame:
-    """Keep each step's walks, and cut the lineage every few steps when a checkpoint folder is set."""
-    if step % CHECKPOINT_EVERY == 0 and df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df.persist()
+    The loop's plan then never grows with the depth, and a lost executor
+    costs one step, not the whole walk.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def walk_chains(team: DataFrame) -> DataFrame:
@@ -41,14 +42,12 @@ def walk_chains(team: DataFrame) -> DataFrame:
         F.col("manager_id").isNull().alias("done"),
     )
     finished = None
-    step = 0
     while True:
         open_walks = walks.where(~F.col("done"))
         closed = walks.where(F.col("done"))
         finished = closed if finished is None else finished.unionByName(closed)
         if open_walks.isEmpty():
             break
-        step += 1
         stepped = open_walks.join(edges, open_walks["pending_manager"] == edges["next_id"], "left")
         no_member = F.col("next_id").isNull()
         repeat = ~no_member & F.array_contains(F.col("seen"), F.col("next_id"))
@@ -63,7 +62,7 @@ def walk_chains(team: DataFrame) -> DataFrame:
             repeat.alias("cyclic"),
             (~moves | F.col("next_manager").isNull()).alias("done"),
         )
-        walks = _cut_lineage(walks, step)
+        walks = _cut_lineage(walks)
     return finished.select(
         "id",
         F.col("at").alias("top_id"),
