@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storemart.functions.convert import month_start
 from storemart.operators.enrich import enriched_daily, enriched_rollup
 from storemart.operators.ranking import kth_smallest, rank_positions, top_k_with_ties
-from storemart.session import shared_dir
+from storemart.session import materialize
 from storemart.sources.tables import Dimensions
 
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
@@ -80,10 +80,9 @@ def customer_segments(sales: DataFrame, dims: Dimensions, as_of: dt.date = DEFAU
     """RFM segments with exact tercile cut points (distributed order statistics).
 
     The per-customer metrics are read three times (count, cut points,
-    scores), so they are written once to the shared checkpoint folder.
+    scores), so they are written once as a table in the shared folder.
     """
-    shared_dir(sales.sparkSession)
-    metrics = rfm_metrics(sales, dims, as_of).checkpoint(eager=True)
+    metrics = materialize(rfm_metrics(sales, dims, as_of), "rfm-metrics")
     n = metrics.count()
     if n == 0:
         return score_segments(metrics, {m: (0, 0) for m in ("recency_days", "frequency", "monetary")})
@@ -96,8 +95,7 @@ def customer_segments_approx(
     sales: DataFrame, dims: Dimensions, as_of: dt.date = DEFAULT_AS_OF, accuracy: int = 10_000
 ) -> DataFrame:
     """RFM segments with tercile cut points from mergeable quantile sketches (rank error n/accuracy)."""
-    shared_dir(sales.sparkSession)
-    metrics = rfm_metrics(sales, dims, as_of).checkpoint(eager=True)
+    metrics = materialize(rfm_metrics(sales, dims, as_of), "rfm-metrics")
     row = metrics.agg(
         *[
             F.percentile_approx(F.col(c).cast("double") if c != "monetary" else F.col(c), TERCILES, accuracy).alias(c)

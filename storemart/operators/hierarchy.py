@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storemart.operators.sizing import broadcast_if_small
-from storemart.session import shared_dir
+from storemart.session import materialize
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Write a step's walks to the shared checkpoint folder, so later steps start from files.
+    """Write a step's walks to the shared folder, so later steps start from files.
 
     The loop's plan then never grows with the depth, and a lost executor
     costs one step, not the whole walk.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "chain-step")
 
 
 def walk_chains(team: DataFrame) -> DataFrame:

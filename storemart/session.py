@@ -58,6 +58,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table in a fresh folder of the shared folder and read it back.
+
+    Later reads start from the files: the plan stops growing, the work is
+    done once however often the result is read, and a lost executor does not
+    force a recomputation from the start.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so Python can address a local path."""
     if path.startswith("file://"):
