@@ -57,6 +57,26 @@ def customer_month_window_total(enriched: DataFrame, mart: DataFrame) -> DataFra
     return rows.join(totals, cond).select("customer_id", "sales_date", "total_cost", "sales_date_month", "total_sales")
 
 
+def distinct_rows(enriched: DataFrame, mart: DataFrame, dims: Dimensions) -> DataFrame:
+    """The mart as de-duplicated per-sale rows: every enriched sale carries its customer's
+    monthly total and contact columns, and removing repeated rows leaves one row per
+    customer and month, the same rows as :func:`customer_monthly_mart`.
+
+    The per-sale totals come from :func:`customer_month_window_total` (an
+    aggregate joined back, not a window), and ``distinct`` aggregates
+    map-side, so repeated sales collapse before the shuffle.
+    """
+    rows = customer_month_window_total(enriched, mart)
+    contacts = broadcast_if_small(
+        dims.customer.select(
+            "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("full_name"), "address",
+            "phone_number",
+        ),
+        bound=dims.customer,
+    )
+    return rows.join(contacts, "customer_id").select(*CUSTOMER_MART_COLUMNS).distinct()
+
+
 def sales_team_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """store_id, sales_person_id, full_name, sales_month ('yyyy-MM'), total_sales."""
     keys = ["store_id", "sales_person_id", month_text(F.col("sales_date")).alias("sales_month")]

@@ -188,6 +188,11 @@ def customer_month_window_total(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return marts.distinct_rows(enrich.star_enrich(c.sales, c.dims), marts.customer_monthly_mart(c.sales, c.dims), c.dims)
+
+
 def sales_team_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
     return marts.sales_team_monthly_mart(c.sales, c.dims)

@@ -31,6 +31,7 @@ STATEMENT_OF = {
     "stream_file_audit": "file_audit",
     "daily_sales_run": "daily_run_summary",
     "customer_mart_job": "customer_monthly_mart",
+    "distinct_rows": "customer_monthly_mart",
     "file_sink": "customer_monthly_mart",
     "snapshot_publish": "customer_monthly_mart",
     "snapshot_read_latest": "customer_monthly_mart",

@@ -30,7 +30,7 @@ def duck(data_root):
 
 
 REPORTS = [n for n in refsql.names() if hasattr(reports, n)]
-JOBS = ["ingest_batch", "ledger_register", "ledger_close", "quarantine_sink", "dimension_load", "daily_sales_run",
+JOBS = ["distinct_rows", "ingest_batch", "ledger_register", "ledger_close", "quarantine_sink", "dimension_load", "daily_sales_run",
         "customer_mart_job", "file_sink", "snapshot_publish", "sales_team_mart_job", "partitioned_sink"]
 
 
