@@ -94,33 +94,15 @@ def key_set(df: DataFrame, key: str, alias: str, distinct: bool = False) -> Data
 
 
 def enriched_daily(sales: DataFrame, dims: Dimensions) -> DataFrame:
-    """Surviving sales pre-aggregated per (customer, store, seller, day).
+    """Surviving sales totalled per (customer, store, seller, day).
 
     Columns: customer_id, store_id, sales_person_id, sales_date, n_rows,
     n_costed (rows with a total), total_cost (exact sum, NULL when none).
-    Aggregating before the dimension joins collapses repeats and the hot
-    walk-in customer map-side, so the joins see a fraction of the rows. Every
-    mart that needs only these columns of the enriched sales starts here.
+    Repeats and the hot walk-in customer collapse map-side; the customer
+    analytics that need day-level detail (distinct days, distinct stores)
+    start here.
     """
-    keys = ["customer_id", "store_id", "sales_person_id", "sales_date"]
-    pre = (
-        sales.where(
-            F.col("customer_id").isNotNull() & F.col("store_id").isNotNull() & F.col("sales_person_id").isNotNull()
-        )
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count("total_cost").alias("n_costed"),
-            F.sum("total_cost").alias("total_cost"),
-        )
-    )
-    stores = key_set(dims.store, "id", "store_id")
-    sellers = key_set(dims.sales_team, "id", "sales_person_id")
-    customers = key_set(dims.customer, "customer_id", "customer_id")
-    pre = pre.join(broadcast_if_small(stores, bound=dims.store), "store_id", "left_semi")
-    pre = pre.join(broadcast_if_small(sellers, bound=dims.sales_team), "sales_person_id", "left_semi")
-    pre = pre.join(broadcast_if_small(customers, bound=dims.customer), "customer_id", "left_semi")
-    return pre
+    return enriched_rollup(sales, dims, ["customer_id", "store_id", "sales_person_id", "sales_date"])
 
 
 def enriched_rollup(sales: DataFrame, dims: Dimensions, keys: list, customer_filter: bool = True) -> DataFrame:

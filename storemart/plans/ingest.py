@@ -185,7 +185,12 @@ def quarantine_rows(landing: Landing, rejected: DataFrame) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    rows.repartition("reason").write.mode("overwrite").partitionBy("reason").parquet(path)
+    """Write quarantined lines partitioned by reason.
+
+    No shuffle precedes the write: one reason may hold most of the rejected
+    lines, so every task writes its own rows into the reason folders.
+    """
+    rows.write.mode("overwrite").partitionBy("reason").parquet(path)
 
 
 # ---------------------------------------------------------------------- run
