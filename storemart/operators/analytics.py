@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storemart.functions.convert import month_start
 from storemart.operators.enrich import enriched_daily, enriched_rollup
-from storemart.operators.ranking import kth_smallest, rank_positions, top_k_with_ties
+from storemart.operators.ranking import kth_smallest, top_k_with_ties
 from storemart.session import materialize
 from storemart.sources.tables import Dimensions
 
@@ -83,11 +83,9 @@ def customer_segments(sales: DataFrame, dims: Dimensions, as_of: dt.date = DEFAU
     scores), so they are written once as a table in the shared folder.
     """
     metrics = materialize(rfm_metrics(sales, dims, as_of), "rfm-metrics")
-    n = metrics.count()
-    if n == 0:
+    cuts = kth_smallest(_stacked(metrics), "metric", "value", fractions=TERCILES)
+    if not cuts:
         return score_segments(metrics, {m: (0, 0) for m in ("recency_days", "frequency", "monetary")})
-    ks = rank_positions(n, TERCILES)
-    cuts = kth_smallest(_stacked(metrics), "metric", "value", {m: ks for m in ("recency_days", "frequency", "monetary")})
     return score_segments(metrics, _typed_cuts(cuts))
 
 

@@ -50,7 +50,13 @@ def _bucket_of(metric_col: str, value_col: str, bounds: dict) -> Column:
     return expr
 
 
-def kth_smallest(df: DataFrame, metric_col: str, value_col: str, positions: dict[str, list[int]]) -> dict:
+def kth_smallest(
+    df: DataFrame,
+    metric_col: str,
+    value_col: str,
+    positions: dict[str, list[int]] | None = None,
+    fractions: list[float] | None = None,
+) -> dict:
     """Exact k-th smallest values of several metrics at once.
 
     ``df`` holds (metric, value) rows. Values are counted per distinct value
@@ -61,14 +67,26 @@ def kth_smallest(df: DataFrame, metric_col: str, value_col: str, positions: dict
     the answer for position k is the least value whose running count reaches
     k. No range holds more than a share of the distinct values, and only the
     requested values reach the driver.
+
+    Give either ``positions`` (metric -> 1-based positions) or ``fractions``
+    (positions ceil(f * n) of every metric, n being its row count, which is
+    then taken in the same pass as the range bounds).
     """
     counts = df.groupBy(metric_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    n_ranges = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    fractions = [i / n_ranges for i in range(1, n_ranges)]
+    n_ranges = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cuts = [i / n_ranges for i in range(1, n_ranges)]
     bounds = {}
-    if fractions:
-        for r in counts.groupBy(metric_col).agg(F.percentile_approx(value_col, fractions, 10_000).alias("b")).collect():
-            bounds[r[metric_col]] = sorted(set(r["b"]))
+    sizes = {}
+    summary = counts.groupBy(metric_col).agg(
+        F.percentile_approx(value_col, cuts, 10_000).alias("b"), F.sum("_n").alias("n")
+    )
+    for r in summary.collect():
+        bounds[r[metric_col]] = sorted(set(r["b"]))
+        sizes[r[metric_col]] = int(r["n"])
+    if positions is None:
+        positions = {m: rank_positions(n, fractions or []) for m, n in sizes.items()}
+    if not positions:
+        return {}
     bucket = _bucket_of(metric_col, value_col, bounds) if bounds else F.lit(0)
     ranged = counts.withColumn("_p", bucket)
     part_totals = ranged.groupBy(metric_col, "_p").agg(F.sum("_n").alias("_pn"))
