@@ -12,7 +12,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,10 +22,11 @@ from pyspark.sql import functions as F
 # Remainders packed together, at most: their ids are held in memory meanwhile.
 BUFFER_TOKENS = 16_000_000
 # Words whose ids a task remembers; beyond it the memory starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
-_WIDE_GAP = re.compile(r"\s | \s")
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+_SINGLE = re.compile(r" ?\S+")
+_INNER_BREAK = re.compile(r"""(?<=[^\W\d_])(?=[.,;:!?|#$%&*"()\n])|(?<=[^\w\s])(?=\n)|(?<=\S\n)(?=[^\W\d_])""")
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -86,10 +86,11 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], l
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a ``tokenizers`` file, remembering the ids of words it has seen.
+    """Token ids of whole texts from a byte-level ``tokenizers`` file, remembering the ids of words it has seen.
 
-    The vocabulary splits texts before any single space between two visible
-    characters, so a text's ids are those of its space-led words in order.
+    The vocabulary's split pattern never joins a visible character with a
+    following space, or a letter with following punctuation, so a text's ids
+    are those of its parts in order. Ids are little-endian unsigned 32-bit.
     """
 
     def __init__(self, path: str) -> None:
@@ -97,31 +98,46 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.line_break = self._encode(["\n"])[0]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        words = self.split(text)
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode(new)))
-        return list(chain.from_iterable(map(known.__getitem__, words)))
-
-    @staticmethod
-    def split(text: str) -> list[str]:
-        """Cut before every space that stands alone between visible characters."""
-        if _WIDE_GAP.search(text):
-            return _LONE_SPACE.split(text)
+            return self._encode([text])[0].tobytes()
         first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+        words = [first, *map(" ".__add__, rest)]
+        new = set(words).difference(self.known)
+        gaps = any(map(_is_gap, new))
+        if gaps:  # several spaces in a row, or other white space after one, belong together
+            words = _LONE_SPACE.split(text)
+            new = set(words).difference(self.known)
+        self._learn(new)
+        out = b"".join(map(self.known.__getitem__, words))
+        if gaps or len(self.known) > CACHED_WORDS:
+            for word in list(filter(_is_gap, new)) if len(self.known) <= CACHED_WORDS else list(self.known):
+                del self.known[word]
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        cut = {word: _INNER_BREAK.split(word) for word in words}
+        new = {part for parts in cut.values() for part in parts}.difference(self.known)
+        single = [part for part in new if _SINGLE.fullmatch(part)]
+        if single:  # encoded as the lines of one text, which is faster than one by one
+            ids = self._encode(["\n".join(single)])[0]
+            lines = np.split(ids, np.flatnonzero(ids == self.line_break[0]))
+            for part, line in zip(single, [lines[0], *(x[1:] for x in lines[1:])], strict=True):
+                self.known[part] = line.tobytes()
+        other = list(new.difference(single))
+        self.known.update(zip(other, (ids.tobytes() for ids in self._encode(other))))
+        for word, parts in cut.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+
+
+def _is_gap(word: str) -> bool:
+    return word[:1] == " " and (len(word) == 1 or word[1].isspace())
 
 
 @lru_cache(maxsize=2)
@@ -144,6 +160,7 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id
         encode = _tokenizer(tokenizer_path).ids
         first = TaskContext.get().partitionId() << 36
         held, rest, tokens = [], [], 0
+        end = end_id.to_bytes(4, "little")
 
         def placed() -> pd.DataFrame:
             nonlocal first, held, rest, tokens
@@ -155,14 +172,14 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id
 
         for batch in batches:
             for doc_id, body in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = np.array([*(encode(body) if isinstance(body, str) else ()), end_id], "<u4")
-                n = len(ids)
+                ids = (encode(body) if isinstance(body, str) else b"") + end
+                n = len(ids) // 4
                 full = n - n % capacity
                 for start in range(0, full, capacity):
-                    held.append((doc_id, start, ids[start : start + capacity].tobytes(), n, first, 0))
+                    held.append((doc_id, start, ids[4 * start : 4 * (start + capacity)], n, first, 0))
                     first += 1
                 if full < n:
-                    rest.append((doc_id, full, ids[full:].tobytes(), n))
+                    rest.append((doc_id, full, ids[4 * full :], n))
                 tokens += n
                 if tokens >= BUFFER_TOKENS:
                     yield placed()
