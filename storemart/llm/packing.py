@@ -8,25 +8,22 @@ the least room that still holds it.
 
 from __future__ import annotations
 
-import os
-import re
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Remainders packed together, at most: their ids are held in memory meanwhile.
 BUFFER_TOKENS = 16_000_000
-# Words whose ids a task remembers; beyond it the memory starts anew.
-CACHED_WORDS = 800_000
 
-_LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
-_SINGLE = re.compile(r" ?\S+")
-_INNER_BREAK = re.compile(r"""(?<=[^\W\d_])(?=[.,;:!?|#$%&*"()\n])|(?<=[^\w\s])(?=\n)|(?<=\S\n)(?=[^\W\d_])""")
+# How byte-level vocabularies split a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -85,65 +82,27 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], l
     return sequence, offset, used
 
 
-class WordTokenizer:
-    """Token ids of whole texts from a byte-level ``tokenizers`` file, remembering the ids of words it has seen.
+def _byte_characters() -> dict[str, int]:
+    """The character that byte-level vocabularies write for each byte: itself if it is visible, else one from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
-    The vocabulary's split pattern never joins a visible character with a
-    following space, or a letter with following punctuation, so a text's ids
-    are those of its parts in order. Ids are little-endian unsigned 32-bit.
-    """
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.line_break = self._encode(["\n"])[0]
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self._encode([text])[0].tobytes()
-        first, *rest = text.split(" ")
-        words = [first, *map(" ".__add__, rest)]
-        new = set(words).difference(self.known)
-        gaps = any(map(_is_gap, new))
-        if gaps:  # several spaces in a row, or other white space after one, belong together
-            words = _LONE_SPACE.split(text)
-            new = set(words).difference(self.known)
-        self._learn(new)
-        out = b"".join(map(self.known.__getitem__, words))
-        if gaps or len(self.known) > CACHED_WORDS:
-            for word in list(filter(_is_gap, new)) if len(self.known) <= CACHED_WORDS else list(self.known):
-                del self.known[word]
-        return out
-
-    def _learn(self, words: set[str]) -> None:
-        cut = {word: _INNER_BREAK.split(word) for word in words}
-        new = {part for parts in cut.values() for part in parts}.difference(self.known)
-        single = [part for part in new if _SINGLE.fullmatch(part)]
-        if single:  # encoded as the lines of one text, which is faster than one by one
-            ids = self._encode(["\n".join(single)])[0]
-            lines = np.split(ids, np.flatnonzero(ids == self.line_break[0]))
-            for part, line in zip(single, [lines[0], *(x[1:] for x in lines[1:])], strict=True):
-                self.known[part] = line.tobytes()
-        other = list(new.difference(single))
-        self.known.update(zip(other, (ids.tobytes() for ids in self._encode(other))))
-        for word, parts in cut.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, parts))
-
-
-def _is_gap(word: str) -> bool:
-    return word[:1] == " " and (len(word) == 1 or word[1].isspace())
+@lru_cache(maxsize=2)
+def load_encoder(path: str) -> tiktoken.Encoding:
+    """An encoder with the vocabulary of a byte-level ``tokenizers`` file whose ids follow the order of its merges."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+    byte = _byte_characters()
+    ranks = {bytes(byte[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(path)
+def encode(encoder: tiktoken.Encoding, text: str) -> bytes:
+    """Token ids of a text as little-endian unsigned 32-bit numbers; special tokens written out in it count as such."""
+    return np.array(encoder.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,7 +116,7 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _tokenizer(tokenizer_path).ids
+        encoder = load_encoder(tokenizer_path)
         first = TaskContext.get().partitionId() << 36
         held, rest, tokens = [], [], 0
         end = end_id.to_bytes(4, "little")
@@ -172,7 +131,7 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id
 
         for batch in batches:
             for doc_id, body in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = (encode(body) if isinstance(body, str) else b"") + end
+                ids = (encode(encoder, body) if isinstance(body, str) else b"") + end
                 n = len(ids) // 4
                 full = n - n % capacity
                 for start in range(0, full, capacity):

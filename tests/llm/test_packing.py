@@ -6,7 +6,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from storemart.llm.packing import WordTokenizer, best_fit_decreasing, pack
+from storemart.llm.packing import best_fit_decreasing, encode, load_encoder, pack
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
@@ -15,18 +15,18 @@ TEXTS = [
 ]
 
 
-def test_word_memory_gives_the_ids_of_whole_texts():
-    plain, words = Tokenizer.from_file(PATH), WordTokenizer(PATH)
+def test_encoder_gives_the_ids_of_the_tokenizer_file():
+    plain, fast = Tokenizer.from_file(PATH), load_encoder(PATH)
     for text in TEXTS * 2:
-        assert np.frombuffer(words.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encode(fast, text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
-def test_word_memory_on_random_texts():
-    plain, words = Tokenizer.from_file(PATH), WordTokenizer(PATH)
+def test_encoder_on_random_texts():
+    plain, fast = Tokenizer.from_file(PATH), load_encoder(PATH)
     rng = random.Random(9)
     for _ in range(4000):
         text = "".join(rng.choices([" ", "\n", "a", "Bc", ".", ",", "'", "s", "1", "²", "é", "\t", "!", "\u0301", "漢", "-", "\x1c"], k=rng.randint(1, 14)))
-        assert np.frombuffer(words.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        assert np.frombuffer(encode(fast, text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_best_fit_takes_the_tightest_room():
