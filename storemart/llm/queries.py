@@ -14,6 +14,7 @@ from storemart.llm.language import fit_language_model
 from storemart.llm.licences import find_licences
 from storemart.llm.packing import pack
 from storemart.llm.quality import fit_quality_model
+from storemart.llm.repeated_bytes import remove_repeated_strings
 from storemart.llm.sentence_spans import remove_repeated_passages
 from storemart.llm.simhash import near_duplicate_groups
 from storemart.sources.tables import read_table
@@ -25,6 +26,12 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def repeated_string_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document once strings of 200 bytes that occur more than once are removed."""
+    cleaned = remove_repeated_strings(read_table(spark, tables, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices found in documents."""
     return find_licences(read_table(spark, tables, "documents"))
