@@ -31,7 +31,7 @@ ANCHOR = 32  # bytes of an anchor
 # An anchor with more different surroundings than this is common wording; its
 # strings are counted by hash, which spreads them over all tasks.
 COMMON = 2_000
-_SORTED_BYTES = 4_000_000  # sorted together, about
+_SORTED_BYTES = 500_000  # sorted together, about
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -42,11 +42,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     padded = np.concatenate((text.astype(np.int64) + 1, np.zeros(3, np.int64)))
     # With the position n as a sampled one, the two halves never run into each other.
     sample = np.concatenate((np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)))
-    pair = _names(padded[sample], padded[sample + 1])
-    names = _names(pair, padded[np.minimum(sample + 2, n + 2)])
-    if names.max() + 1 == len(sample):
-        order = np.argsort(names)
-    else:
+    triples = _joined(_joined(padded[sample], padded[sample + 1]), padded[np.minimum(sample + 2, n + 2)])
+    order = np.argsort(triples, kind="stable")
+    step = np.diff(triples[order]) != 0
+    if not step.all():
+        names = np.empty(len(sample), np.int64)
+        names[order] = np.concatenate(([0], np.cumsum(step)))
         order = suffix_array(names)
     rank = np.zeros(n + 3, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
@@ -54,14 +55,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     sampled = sampled[sampled < n]
 
     rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(_names(padded[rest], rank[rest + 1]), kind="stable")]
+    rest = rest[np.argsort(_joined(padded[rest], rank[rest + 1]), kind="stable")]
     # A remaining suffix compares with those at 3k+1 by one symbol and a rank, with those at 3k+2 by two and a rank.
     before = np.zeros(len(rest), np.int64)
-    for residue, width in ((1, 1), (2, 2)):
-        other = sampled[sampled % 3 == residue]
-        both = np.concatenate((rest, other))
-        symbols = padded[both] if width == 1 else _names(padded[both], padded[both + 1])
-        keys = _names(symbols, rank[both + width])
+    for width in (1, 2):
+        both = np.concatenate((rest, sampled[sampled % 3 == width]))
+        symbols = padded[both] if width == 1 else _joined(padded[both], padded[both + 1])
+        keys = _joined(symbols, rank[both + width])
         before += np.searchsorted(keys[len(rest) :], keys[: len(rest)])
     out = np.empty(n, np.int64)
     place = before + np.arange(len(rest))
@@ -71,9 +71,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Rank of every pair of numbers (each below 2**31) among the distinct pairs."""
-    return np.unique(first << 32 | second, return_inverse=True)[1].reshape(-1)
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for every pair, in the order of the pairs."""
+    bits = int(second.max()).bit_length()
+    if int(first.max()).bit_length() + bits > 63:
+        first = np.unique(first, return_inverse=True)[1].reshape(-1)
+    return first << bits | second
 
 
 def repeated_starts(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
@@ -84,10 +87,10 @@ def repeated_starts(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     order = suffix_array(text)
     order = order[wanted[order]]
     same = np.arange(len(order) - 1)
+    words = np.ndarray(max(len(text) - 7, 0), "<u8", data, strides=(1,))  # eight bytes from every position
     for at in range(0, length, 8):  # neighbours that still agree, eight bytes at a time
         at = min(at, length - 8)
-        words = np.lib.stride_tricks.sliding_window_view(text, 8)
-        same = same[(words[order[same] + at] == words[order[same + 1] + at]).all(axis=1)]
+        same = same[words[order[same] + at] == words[order[same + 1] + at]]
     repeated = np.zeros(len(text), bool)
     repeated[order[same]] = repeated[order[same + 1]] = True
     return repeated[starts]
@@ -179,17 +182,17 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        held = None
         for batch in batches:
-            held.append(batch)
-            rows = pd.concat(held, ignore_index=True)
-            if rows["bytes"].map(len).sum() >= _SORTED_BYTES:
-                last = rows["anchor"] == rows["anchor"].iloc[-1]  # may go on in the next batch
-                yield _repeated_runs(rows[~last])
-                rows = rows[last]
-            held = [rows]
-        if held:
-            yield _repeated_runs(held[0])
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            last = rows["anchor"] == rows["anchor"].iloc[-1]  # may go on in the next batch
+            held, rows = rows[last], rows[~last]
+            # Whole anchors go together, up to the wanted size.
+            place = rows["bytes"].map(len).cumsum().groupby(rows["anchor"]).transform("min") // _SORTED_BYTES
+            for _, part in rows.groupby(place):
+                yield _repeated_runs(part)
+        if held is not None:
+            yield _repeated_runs(held)
 
     found = "row long, start long, count int"
     sorted_ = texts.where("not common").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, found)
