@@ -30,6 +30,15 @@ def decrypt(token: Column, key: bytes) -> Column:
     return F.decode(plain, "UTF-8")
 
 
-def redact_key(spark, key: bytes) -> None:
-    """Hide the key's hex form in logged plans and UI strings."""
-    spark.conf.set("spark.sql.redaction.string.regex", "(?i)" + key.hex())
+# What a key looks like in a plan, whatever its value.
+KEY_TEXT = r"(?i)\b[0-9a-f]{64}\b"
+_REDACTION = "spark.sql.redaction.string.regex"
+
+
+def redact_keys(spark) -> None:
+    """Hide anything that looks like a key in logged plans, besides what the session hides already."""
+    current = spark.conf.get(_REDACTION, None)
+    if not current:
+        spark.conf.set(_REDACTION, KEY_TEXT)
+    elif KEY_TEXT not in current:
+        spark.conf.set(_REDACTION, f"{current}|{KEY_TEXT}")

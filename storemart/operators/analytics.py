@@ -27,7 +27,7 @@ def customer_lifetime_summary(sales: DataFrame, dims: Dimensions) -> DataFrame:
         F.max("sales_date").alias("last_purchase"),
         F.sum("n_rows").cast("bigint").alias("n_sales"),
         F.count_distinct("sales_date").alias("n_days"),
-        F.sum("total_cost").cast("decimal(18,2)").alias("total_spend"),
+        F.sum("total_cost").try_cast("decimal(18,2)").alias("total_spend"),
         F.count_distinct("store_id").alias("n_stores"),
     )
 
@@ -38,7 +38,7 @@ def rfm_metrics(sales: DataFrame, dims: Dimensions, as_of: dt.date = DEFAULT_AS_
     return daily.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("sales_date")).cast("int").alias("recency_days"),
         F.count_distinct("sales_date").alias("frequency"),
-        F.sum("total_cost").cast("decimal(18,2)").alias("monetary"),
+        F.sum("total_cost").try_cast("decimal(18,2)").alias("monetary"),
     )
 
 
@@ -155,7 +155,7 @@ def store_daily_sales(sales: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum("quantity").cast("bigint").alias("quantity"),
-            F.sum("total_cost").cast("decimal(18,2)").alias("total_sales"),
+            F.sum("total_cost").try_cast("decimal(18,2)").alias("total_sales"),
         )
     )
 
@@ -167,7 +167,7 @@ def product_monthly_sales(sales: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum("quantity").cast("bigint").alias("quantity"),
-            F.sum("total_cost").cast("decimal(18,2)").alias("total_sales"),
+            F.sum("total_cost").try_cast("decimal(18,2)").alias("total_sales"),
         )
     )
 
@@ -177,7 +177,7 @@ def top_products_per_store(sales: DataFrame, k: int = 5) -> DataFrame:
         sales.where(F.col("store_id").isNotNull() & F.col("product_name").isNotNull())
         .groupBy("store_id", "product_name")
         .agg(
-            F.sum("total_cost").cast("decimal(18,2)").alias("total_sales"),
+            F.sum("total_cost").try_cast("decimal(18,2)").alias("total_sales"),
             F.sum("quantity").cast("bigint").alias("quantity"),
         )
         .where(F.col("total_sales").isNotNull())
@@ -190,7 +190,7 @@ def _monthly_totals(sales: DataFrame, key: str) -> DataFrame:
     return (
         sales.where(F.col(key).isNotNull() & F.col("sales_date").isNotNull())
         .groupBy(key, month_start(F.col("sales_date")).alias("month"))
-        .agg(F.sum("total_cost").cast("decimal(18,2)").alias("total_sales"))
+        .agg(F.sum("total_cost").try_cast("decimal(18,2)").alias("total_sales"))
     )
 
 
@@ -210,13 +210,13 @@ def period_over_period(sales: DataFrame, key: str) -> DataFrame:
     prev_month = F.lag("month").over(w)
     prev_total = F.lag("total_sales").over(w)
     adjacent = prev_month == F.add_months(F.col("month"), -1)
-    df = totals.withColumn("previous_total", F.when(adjacent, prev_total).cast("decimal(18,2)"))
+    df = totals.withColumn("previous_total", F.when(adjacent, prev_total).try_cast("decimal(18,2)"))
     return df.select(
         key,
         "month",
         "total_sales",
         "previous_total",
-        (F.col("total_sales") - F.col("previous_total")).cast("decimal(18,2)").alias("change"),
+        (F.col("total_sales") - F.col("previous_total")).try_cast("decimal(18,2)").alias("change"),
         _ratio(F.col("total_sales"), F.col("previous_total")).alias("ratio"),
     )
 
@@ -232,7 +232,7 @@ def year_over_year_store(sales: DataFrame) -> DataFrame:
         "month",
         "total_sales",
         "prior_year_total",
-        (F.col("total_sales") - F.col("prior_year_total")).cast("decimal(18,2)").alias("change"),
+        (F.col("total_sales") - F.col("prior_year_total")).try_cast("decimal(18,2)").alias("change"),
         _ratio(F.col("total_sales"), F.col("prior_year_total")).alias("ratio"),
     )
 
@@ -251,7 +251,7 @@ def seller_store_assignment(sales: DataFrame) -> DataFrame:
         .groupBy("sales_person_id", "store_id")
         .agg(
             F.count(F.lit(1)).alias("n_sales"),
-            F.sum("total_cost").cast("decimal(18,2)").alias("total_sales"),
+            F.sum("total_cost").try_cast("decimal(18,2)").alias("total_sales"),
         )
     )
     seller = Window.partitionBy("sales_person_id")

@@ -43,7 +43,7 @@ def late_arrivals(conformed: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("drop_month", "sales_date_month")
         .agg(
             F.sum("n_rows").cast("bigint").alias("n_rows"),
-            F.sum("total_cost").cast("decimal(18,2)").alias("total_cost"),
+            F.sum("total_cost").try_cast("decimal(18,2)").alias("total_cost"),
         )
     )
 

@@ -168,7 +168,7 @@ def enrich_loss_summary(sales: DataFrame, dims: Dimensions) -> DataFrame:
     return (
         orphan_flags(sales, dims)
         .groupBy(F.coalesce("reason", F.lit("kept")).alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("total_cost").cast("decimal(18,2)").alias("total_cost"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("total_cost").try_cast("decimal(18,2)").alias("total_cost"))
     )
 
 
@@ -226,4 +226,4 @@ def total_cost_mismatch(sales: DataFrame) -> DataFrame:
         & F.col("quantity").isNotNull()
         & F.col("total_cost").isNotNull()
         & (F.col("total_cost") != expected)
-    ).select(*SALES_COLUMNS, expected.cast("decimal(18,2)").alias("expected_total"))
+    ).select(*SALES_COLUMNS, expected.try_cast("decimal(18,2)").alias("expected_total"))

@@ -87,7 +87,7 @@ def manager_rollup(team: DataFrame, own_sales: DataFrame) -> DataFrame:
     own = (
         team.select("id").where(F.col("id").isNotNull()).distinct()
         .join(own_sales.select(F.col("sales_person_id").alias("id"), "own_sales"), "id", "left")
-        .select("id", F.coalesce("own_sales", F.lit(0)).cast("decimal(18,2)").alias("own_sales"))
+        .select("id", F.coalesce("own_sales", F.lit(0)).try_cast("decimal(18,2)").alias("own_sales"))
     )
     pairs = chains.select(F.col("id").alias("member"), F.explode("path").alias("ancestor")).where(
         F.col("ancestor") != F.col("member")
@@ -100,5 +100,5 @@ def manager_rollup(team: DataFrame, own_sales: DataFrame) -> DataFrame:
         "id",
         "own_sales",
         F.coalesce("n_reports", F.lit(0)).cast("bigint").alias("n_reports"),
-        (F.col("own_sales") + F.coalesce("reports_sales", F.lit(0))).cast("decimal(18,2)").alias("team_sales"),
+        (F.col("own_sales") + F.coalesce("reports_sales", F.lit(0))).try_cast("decimal(18,2)").alias("team_sales"),
     )

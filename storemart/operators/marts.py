@@ -24,7 +24,7 @@ def customer_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """customer_id, full_name, address, phone_number, sales_date_month, total_sales."""
     keys = ["customer_id", month_start(F.col("sales_date")).alias("sales_date_month")]
     totals = enriched_rollup(sales, dims, keys, customer_filter=False).select(
-        "customer_id", "sales_date_month", F.col("total_cost").cast("decimal(18,2)").alias("total_sales")
+        "customer_id", "sales_date_month", F.col("total_cost").try_cast("decimal(18,2)").alias("total_sales")
     )
     customers = broadcast_if_small(
         dims.customer.select(
@@ -81,7 +81,7 @@ def sales_team_monthly_mart(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """store_id, sales_person_id, full_name, sales_month ('yyyy-MM'), total_sales."""
     keys = ["store_id", "sales_person_id", month_text(F.col("sales_date")).alias("sales_month")]
     totals = enriched_rollup(sales, dims, keys).select(
-        "store_id", "sales_person_id", "sales_month", F.col("total_cost").cast("decimal(18,2)").alias("total_sales")
+        "store_id", "sales_person_id", "sales_month", F.col("total_cost").try_cast("decimal(18,2)").alias("total_sales")
     )
     sellers = broadcast_if_small(
         dims.sales_team.select(

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 SALT_BUCKETS = 32
 
+# Value ranges that exact order statistics are counted in, for any cluster size.
+VALUE_RANGES = 256
+
 
 def top_k_with_ties(
     df: DataFrame, group_cols: list[str], order_col: str, k: int, spread_col: str, buckets: int = SALT_BUCKETS
@@ -42,9 +45,8 @@ def _bucket_of(metric_col: str, value_col: str, bounds: dict) -> Column:
     """Index of the value range a row falls in, from literal upper bounds per metric."""
     expr = None
     for metric, ups in bounds.items():
-        per_metric = F.lit(len(ups))
-        for i in reversed(range(len(ups))):
-            per_metric = F.when(F.col(value_col) <= F.lit(ups[i]), F.lit(i)).otherwise(per_metric)
+        below = F.filter(F.array(*map(F.lit, ups)), lambda up: up < F.col(value_col))
+        per_metric = F.when(F.col(value_col).isNull(), F.lit(len(ups))).otherwise(F.size(below))
         cond = F.col(metric_col) == F.lit(metric)
         expr = F.when(cond, per_metric) if expr is None else expr.when(cond, per_metric)
     return expr
@@ -73,8 +75,7 @@ def kth_smallest(
     then taken in the same pass as the range bounds).
     """
     counts = df.groupBy(metric_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    n_ranges = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cuts = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
     bounds = {}
     sizes = {}
     summary = counts.groupBy(metric_col).agg(

@@ -145,6 +145,11 @@ def read_sales(
     return visible.select(*SALES_COLUMNS)
 
 
+def sales_months(spark: SparkSession, state: IngestState) -> list:
+    """All months with committed sales (None: undated sales)."""
+    return [r[0] for r in read_sales(spark, state, with_lineage=True).select("sales_month").distinct().collect()]
+
+
 def write_batch(conformed: DataFrame, state: IngestState, batch_id: int) -> str:
     """Write one batch of conformed records, with their source file, as a committed folder.
 
@@ -214,21 +219,48 @@ def prepare_run(
     """Decide the run's pending files and write them, with their verdicts, as the run's plan.
 
     The plan is materialised before any ledger event is appended, so later
-    steps do not see the run's own writes. Returns (plan, ledger, gate row).
+    steps do not see the run's own writes. Only the lines of pending files are
+    read. With nothing pending no line is read and nothing is written; the
+    plan is then None. Returns (plan, ledger, gate row).
     """
     ledger = read_events(spark, state, base_ledger)
-    catalog = validate.file_catalog(landing)
-    pending = ledger_ops.pending_files(landing.files, ledger)
-    gate = ledger_ops.batch_gate(landing.files, pending, catalog).first().asDict()
+    pending = ledger_ops.pending_files(landing.files, ledger).select("file_path")
+    if pending.isEmpty():
+        listed = landing.files.count()
+        outcome = "nothing_pending" if listed else "no_files"
+        return None, ledger, {"n_listed": listed, "n_pending": 0, "n_pending_csv": 0, "n_pending_accepted": 0, "outcome": outcome}
     plan_path = f"{state.runs_dir}/run={batch_id}/plan"
-    (
-        pending.select("file_path")
-        .join(catalog.drop("header", "missing", "extras"), "file_path")
-        .write.mode("overwrite")
-        .parquet(plan_path)
-    )
+    catalog = validate.file_catalog(only_files(landing, pending))
+    catalog.drop("header", "missing", "extras").write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    return plan, ledger, gate
+    return plan, ledger, ledger_ops.batch_gate(landing.files, plan, plan).first().asDict()
+
+
+def only_files(landing: Landing, files: DataFrame) -> Landing:
+    """The landing snapshot restricted to the given file paths."""
+    keep = broadcast_if_small(files.select("file_path"), bound=landing.files)
+    return Landing(landing.files.join(keep, "file_path", "left_semi"), landing.lines.join(keep, "file_path", "left_semi"))
+
+
+# The batch that holds the sales of files closed before this sales store existed.
+HISTORY_BATCH = 1
+
+
+def load_history(spark: SparkSession, landing: Landing, state: IngestState, base_ledger: DataFrame | None) -> bool:
+    """Load the listed files that ``base_ledger`` calls completed, once per sales store; whether it did.
+
+    Earlier runs closed them without this store, so marts built from it would
+    lack their sales.
+    """
+    path = f"{state.sales_dir}/batch={HISTORY_BATCH}"
+    if base_ledger is None or path.rstrip("/").rsplit("/", 1)[-1] in {
+        p.rstrip("/").rsplit("/", 1)[-1] for p in committed_subfolders(spark, state.sales_dir, "batch=")
+    }:
+        return False
+    completed = ledger_ops.latest_state(base_ledger).where(F.col("status") == "C")
+    closed = only_files(landing, completed.select(F.col("file_location").alias("file_path")).distinct())
+    load_run(closed, state, validate.file_catalog(closed, with_counts=False), HISTORY_BATCH)
+    return True
 
 
 def register_run(spark: SparkSession, state: IngestState, plan: DataFrame, ledger: DataFrame, at: dt.datetime):
@@ -240,9 +272,7 @@ def register_run(spark: SparkSession, state: IngestState, plan: DataFrame, ledge
 def load_run(landing: Landing, state: IngestState, plan: DataFrame, batch_id: int) -> str:
     """Conform the accepted pending files and write them as the run's batch."""
     accepted = plan.where(F.col("verdict") == "accepted")
-    keep = broadcast_if_small(accepted.select("file_path"), bound=landing.files)
-    scoped = Landing(landing.files.join(keep, "file_path", "left_semi"), landing.lines.join(keep, "file_path", "left_semi"))
-    conformed = parse.conform_schema(scoped, accepted)
+    conformed = parse.conform_schema(only_files(landing, accepted), accepted)
     return write_batch(conformed, state, batch_id)
 
 
@@ -287,11 +317,9 @@ def ingest_batch(
     outcome = gate["outcome"]
     if outcome in ledger_ops.FAILING_OUTCOMES and enforce_gate:
         raise ledger_ops.BatchGateError(outcome)
-    counts = plan.agg(
-        F.count_if(F.col("verdict") == "accepted").alias("a"), F.count_if(F.col("verdict") == "rejected").alias("r")
-    ).first()
-    result = RunResult(outcome, None, gate["n_listed"], gate["n_pending"], counts["a"] or 0, counts["r"] or 0, None, [])
-    if outcome in ("nothing_pending", "no_files"):
+    accepted = gate["n_pending_accepted"]
+    result = RunResult(outcome, None, gate["n_listed"], gate["n_pending"], accepted, gate["n_pending"] - accepted, None, [])
+    if plan is None:
         result.sales = spark.createDataFrame([], SALES_SCHEMA)
         return result
     register_run(spark, state, plan, ledger, run_at)

@@ -42,6 +42,8 @@ def ledger_register(spark: SparkSession, folder: str, root: str | None = None) -
     ctx = TablesContext(spark, folder)
     state = ingest.IngestState(_root(spark, "ledger", root))
     plan, ledger, _ = ingest.prepare_run(spark, ctx.landing, state, ctx.ledger, ingest._millis(ingest.now_utc()))
+    if plan is None:
+        return ledger.where(F.lit(False)).select("file_name", "file_location", "status")
     return ingest.register_run(spark, state, plan, ledger, ingest.now_utc()).select(
         "file_name", "file_location", "status"
     )
@@ -150,11 +152,11 @@ def column_encryption(spark: SparkSession, folder: str, key: bytes | None = None
     """Encrypt customers' phone numbers and addresses, then decrypt them back.
 
     ``key`` is the caller's 256-bit key; without one a random key is drawn
-    for this run. The key's hex form is redacted from logged plans.
+    for this run. Keys are redacted from logged plans.
     """
     ctx = TablesContext(spark, folder)
     key = key or os.urandom(32)
-    crypto.redact_key(spark, key)
+    crypto.redact_keys(spark)
     enc = dim_ops.encrypt_customer_contacts(ctx.dims.customer, key)
     return dim_ops.decrypt_customer_contacts(enc, key)
 

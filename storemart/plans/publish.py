@@ -115,7 +115,9 @@ def daily_sales_run(
 
     The marts are refreshed and snapshots published after the batch is
     written and before the closing ledger events, so a run that fails before
-    closing is retried as a whole. Returns one summary row.
+    closing is retried as a whole. The first run with a new state also loads
+    the files that ``base_ledger`` calls completed and builds all months.
+    Returns one summary row.
     """
     customer_dir = f"{marts_root.rstrip('/')}/customer_mart"
     team_dir = f"{marts_root.rstrip('/')}/sales_team_mart"
@@ -123,9 +125,12 @@ def daily_sales_run(
 
     def refresh(result: ingest.RunResult) -> None:
         rows_loaded[0] = result.sales.count()
-        all_sales = ingest.read_sales(spark, state, months=result.affected_months)
-        refresh_customer_mart(all_sales, dims, result.affected_months, customer_dir)
-        refresh_sales_team_mart(all_sales, dims, result.affected_months, team_dir)
+        months = result.affected_months
+        if ingest.load_history(spark, landing, state, base_ledger):  # the first run builds whole marts
+            months = ingest.sales_months(spark, state)
+        all_sales = ingest.read_sales(spark, state, months=months)
+        refresh_customer_mart(all_sales, dims, months, customer_dir)
+        refresh_sales_team_mart(all_sales, dims, months, team_dir)
         version = file_sinks.epoch_millis()
         file_sinks.publish_snapshot(
             read_customer_mart(spark, customer_dir), f"{marts_root}/snapshots/customer_mart", version, CUSTOMER_PARTITIONS

@@ -20,8 +20,9 @@ def _writer(df: DataFrame, fmt: str, mode: str):
         raise ValueError(f"unsupported save mode {mode!r}; expected one of {MODES}")
     w = df.write.format(fmt).mode(mode)
     if fmt == "csv":
-        # A header line, RFC-4180 quoting (a quote inside a value is doubled) and UTF-8.
+        # A header line, RFC-4180 quoting (a quote inside a value is doubled), UTF-8, and outer spaces kept.
         w = w.option("header", True).option("escape", '"').option("encoding", "UTF-8")
+        w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     return w
 
 
