@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     maps: list[DataFrame] = []
     while not live.isEmpty():
         order = F.lit(len(maps))
-        ranked = lambda name: F.struct(F.xxhash64(F.col(name), order).alias("rank"), F.col(name).alias("node"))
+        ranked = lambda name: F.struct(F.xxhash64(F.col(name), order).alias("rank"), F.col(name).alias("node"))
         both = live.unionByName(live.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min(ranked("b")).alias("best"))
         step = materialize(

@@ -151,7 +151,7 @@ def _compare(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
     tiles = materialize(
         placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "vector-tiles"
     )
-    shifted = lambda by, name: tiles.select("label", (F.col("cell") + by).alias("cell"), F.col("tiles").alias(name))
+    shifted = lambda by, name: tiles.select("label", (F.col("cell") + by).alias("cell"), F.col("tiles").alias(name))
     around = materialize(
         tiles.join(shifted(1, "before"), ["label", "cell"], "left").join(shifted(-1, "after"), ["label", "cell"], "left"), "vector-tile-counts"
     )

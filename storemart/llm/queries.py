@@ -47,8 +47,8 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets of every document by kind and place."""
     spans = F.col("spans")
     plain = F.filter(spans, lambda s: s["kind"].isin("assign", "access", "hex"))
-    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return (
         read_table(spark, tables, "documents")
         .select("doc_id", secrets.secret_spans("text").alias("spans"))

@@ -23,7 +23,7 @@ def test_suffix_array_equals_sorted_suffixes():
 def test_removal_equals_a_count_of_all_strings(spark, monkeypatch, common):
     monkeypatch.setattr(repeated_bytes, "COMMON", common)
     rng = random.Random(2)
-    make = lambda n: "".join(rng.choices("abcdé \n", k=n))
+    make = lambda n: "".join(rng.choices("abcdé \n", k=n))
     shared, line = make(900), make(210)
     texts = [make(400) + shared + make(300), shared[100:700] + make(100), make(50) + shared[300:505], shared[:150], "ab" * 400, make(1500), make(1500), None, "", shared]
     texts += [make(90) + line + make(120) for _ in range(12)] + [texts[5], make(199)]
@@ -40,7 +40,7 @@ def test_removal_equals_a_count_of_all_strings(spark, monkeypatch, common):
                 gone[k : k + 200] = True
         kept = bytes(b for b, g in zip(d, gone) if not g)
         expected.append((i, len(d), int(gone.sum()), int((gone[:-1] & ~np.concatenate(([False], gone[:-2]))).sum()) if len(d) else 0, kept))
-    order = lambda r: (r[0] is None, r[0] or 0)
+    order = lambda r: (r[0] is None, r[0] or 0)
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found), key=order) == sorted(expected, key=order)
 
 

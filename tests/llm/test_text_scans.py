@@ -52,7 +52,7 @@ def test_secrets_confirmed_by_structure():
     body = base64.urlsafe_b64encode(b'{"sub": "me"}').decode().rstrip("=")
     assert [k for k, _, _ in find_secrets(f"see {head}.{body}.c2ln now")] == ["signed_token"]
     assert find_secrets(f"see eyJhbGdvcml0aG0.{body}.c2ln now") == []
-    field = lambda x: len(x).to_bytes(4, "big") + x
+    field = lambda x: len(x).to_bytes(4, "big") + x
     ssh = b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + (1).to_bytes(4, "big") + field(b"k" * 51)
     assert [k for k, _, _ in find_secrets(base64.b64encode(ssh).decode())] == ["openssh_key"]
 
