@@ -93,11 +93,9 @@ def find_licences(
     longer = F.filter(F.array_union(paragraphs, F.array(body)), lambda p: p.contains("\n"))
     passages = documents.select(F.col(id_column).alias("doc_id"), F.explode(F.concat(F.split(body, "\n"), longer)).alias("passage"))
     gaps = F.length("passage") - F.length(F.translate("passage", " \n\t", ""))
-    sized = (
-        passages.where(gaps >= fewest)
-        .select("doc_id", pairs_of(F.col("passage")).alias("found"))
-        .where(F.size("found").between(fewest, most) & F.arrays_overlap("found", F.array(*map(F.lit, telling))))
-    )
+    # Exploding a one-element array computes the pairs once for all conditions.
+    fits = lambda found: F.size(found).between(fewest, most) & F.arrays_overlap(found, F.array(*map(F.lit, telling)))
+    sized = passages.where(gaps >= fewest).select("doc_id", F.explode(F.filter(F.array(pairs_of(F.col("passage"))), fits)).alias("found"))
     fitting = F.filter(options, lambda t: (F.size("found") >= t["n"] * low) & (F.size("found") <= t["n"] * high))
     rated = F.transform(fitting, lambda t: F.struct(
         (-2 * F.size(F.array_intersect(F.col("found"), t["pairs"])) / (F.size("found") + t["n"])).alias("distance"), t["licence"].alias("licence")
