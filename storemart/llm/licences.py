@@ -1,14 +1,16 @@
 """Find licence notices in texts by comparing normalised passages with templates.
 
 A passage is a line, a paragraph or the whole text. Its word pairs and a
-template's are compared by the Dice coefficient. Passages whose number of pairs
-rules out a match with every template are dropped before any comparison.
-Everything runs as built-in Spark expressions.
+template's are compared by the Dice coefficient. Passages without any word that
+a match must hold, and those whose number of pairs rules out a match with every
+template, are dropped before any comparison. Everything runs as built-in Spark
+expressions.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import groupby
 from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +54,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
+# Words too frequent in any prose to point at a notice.
+COMMON_WORDS = frozenset("a all an and any are as at be by can either file files following for free from in is it may not obtain of on or person "
+                         "provided see that the these this to under use used version with without work writing you your".split())
+
 
 def word_pairs(text: str) -> list[str]:
     """Distinct neighbouring words of a text, numbers left out, as :func:`pairs_of` finds them."""
@@ -67,6 +73,25 @@ def pairs_of(passage: Column) -> Column:
     return F.array_distinct(F.zip_with(before, after, lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
+def telling_pairs(pairs: list[str], similarity: float) -> list[str]:
+    """So many of a template's pairs that every passage similar to it holds at least one; those with the longest uncommon words."""
+    needed = ceil(len(pairs) * similarity / (2 - similarity))
+    return sorted(pairs, key=lambda pair: (len(mark_of(pair)), pair), reverse=True)[: len(pairs) - needed + 1]
+
+
+def mark_of(pair: str) -> str:
+    """The longer word of a pair that is not common; empty if both are."""
+    return max((w for w in pair.split() if w not in COMMON_WORDS), key=len, default="")
+
+
+def holds_mark(passage: Column, pairs: list[str]) -> Column:
+    """Whether a word of a passage starts like the mark of any of the pairs, a condition for holding a pair that needs no splitting."""
+    marks = {mark_of(pair) for pair in pairs}
+    stems = sorted(m for m in marks if not any(other != m and m.startswith(other) for other in marks))
+    by_letter = [f"{letter}(?:{'|'.join(m[1:] for m in own)})" for letter, own in groupby(stems, key=lambda m: m[:1])]
+    return F.lower(passage).rlike(f"(?<![a-z])(?:{'|'.join(by_letter)})")
+
+
 def find_licences(
     documents: DataFrame, templates=TEMPLATES, similarity: float = SIMILARITY, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -81,8 +106,7 @@ def find_licences(
     low, high = similarity / (2 - similarity), (2 - similarity) / similarity
     fewest = ceil(min(len(p) for _, p in known) * low)
     most = floor(max(len(p) for _, p in known) * high)
-    # A match holds so many of a template's pairs that one of any larger rest is among them.
-    telling = sorted({p for _, pairs in known for p in pairs[: len(pairs) - ceil(len(pairs) * low) + 1]})
+    telling = sorted({p for _, pairs in known for p in telling_pairs(pairs, similarity)})
     options = F.array(*[
         F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(len(pairs)).alias("n")) for name, pairs in known
     ])
@@ -91,11 +115,11 @@ def find_licences(
     paragraphs = F.split(body, r"\n\s*\n")
     # Paragraphs and texts of one line are among the lines already.
     longer = F.filter(F.array_union(paragraphs, F.array(body)), lambda p: p.contains("\n"))
-    passages = documents.select(F.col(id_column).alias("doc_id"), F.explode(F.concat(F.split(body, "\n"), longer)).alias("passage"))
+    passages = documents.where(holds_mark(F.col(text), telling)).select(F.col(id_column).alias("doc_id"), F.explode(F.concat(F.split(body, "\n"), longer)).alias("passage"))
     gaps = F.length("passage") - F.length(F.translate("passage", " \n\t", ""))
     # Exploding a one-element array computes the pairs once for all conditions.
     fits = lambda found: F.size(found).between(fewest, most) & F.arrays_overlap(found, F.array(*map(F.lit, telling)))
-    sized = passages.where(gaps >= fewest).select("doc_id", F.explode(F.filter(F.array(pairs_of(F.col("passage"))), fits)).alias("found"))
+    sized = passages.where((gaps >= fewest) & holds_mark(F.col("passage"), telling)).select("doc_id", F.explode(F.filter(F.array(pairs_of(F.col("passage"))), fits)).alias("found"))
     fitting = F.filter(options, lambda t: (F.size("found") >= t["n"] * low) & (F.size("found") <= t["n"] * high))
     rated = F.transform(fitting, lambda t: F.struct(
         (-2 * F.size(F.array_intersect(F.col("found"), t["pairs"])) / (F.size("found") + t["n"])).alias("distance"), t["licence"].alias("licence")

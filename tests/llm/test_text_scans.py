@@ -9,7 +9,7 @@ import numpy as np
 
 from storemart.llm.decontaminate import benchmark_overlaps, longest_overlap
 from storemart.llm.language import fit_language_model
-from storemart.llm.licences import find_licences
+from storemart.llm.licences import TEMPLATES, find_licences, word_pairs
 from storemart.llm.quality import fit_quality_model
 from storemart.llm.secrets import find_secrets, redact_text, redacted, secret_spans
 from storemart.llm.sentence_spans import remove_repeated_passages, sentences
@@ -80,6 +80,19 @@ def test_licences(spark):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_licences_like_comparing_with_every_template(spark):
+    rng = random.Random(2)
+    passages = [" ".join(w for w in body.split() if rng.random() < keep) for keep in (0.95, 0.8, 0.7) for _, body in TEMPLATES]
+    expected = []
+    for i, passage in enumerate(passages):
+        own = set(word_pairs(passage))
+        rated = [(-2 * len(own & set(pairs)) / (len(own) + len(pairs)), name) for name, pairs in ((n, word_pairs(b)) for n, b in TEMPLATES)]
+        if min(rated)[0] <= -0.7:
+            expected.append((i, min(rated)[1]))
+    found = find_licences(spark.createDataFrame(list(enumerate(passages)), "doc_id long, text string"))
+    assert len(expected) > 20 and sorted((r.doc_id, r.licence) for r in found.collect()) == expected
+
+
 def test_benchmark_leaks_survive_replaced_words(spark):
     rng = random.Random(4)
     items = [words(rng, 40) for _ in range(6)] + [items_short := "only four words here", None, ""]
