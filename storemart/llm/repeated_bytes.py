@@ -155,8 +155,10 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
 
     runs = materialize(docs.select("row", "data").mapInPandas(anchors, "row long, start long, count int, anchor long, context long"), "anchored-runs")
     again = materialize(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
+    # Stored before grouping, so that a join with very frequent anchors can be split over tasks.
+    shared = materialize(runs.join(again, "anchor"), "shared-anchors")
     contexts = materialize(
-        runs.join(again, "anchor").groupBy("anchor", "context").agg(
+        shared.groupBy("anchor", "context").agg(
             F.count("*").alias("n"), F.min(F.struct("row", "start", "count")).alias("one")
         ), "contexts",
     )
@@ -197,7 +199,7 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     found = "row long, start long, count int"
     sorted_ = texts.where("not common").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, found)
     spans = (
-        runs.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"]).select("row", "start", "count")
+        shared.join(contexts.where("n > 1").select("anchor", "context"), ["anchor", "context"]).select("row", "start", "count")
         .unionByName(sorted_)
         .unionByName(_counted(texts.where("common")))
         .groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
