@@ -170,18 +170,9 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     open_ = contexts.join(variants, "anchor").select("anchor", "n", "one.*", (F.col("variants") > COMMON).alias("common"))
     wanted = open_.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "count", "n", "common")).alias("runs"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row, data, runs_ in zip(batch["row"], batch["data"], batch["runs"]):
-                rows = [(row, r["anchor"], r["start"], r["count"], r["n"], r["common"], data[r["start"] : r["start"] + r["count"] + LENGTH - 1]) for r in runs_]
-                yield pd.DataFrame(rows, columns=["row", "anchor", "start", "count", "n", "common", "bytes"])
-
-    texts = materialize(
-        docs.select("row", "data").join(wanted, "row").mapInPandas(
-            cut, "row long, anchor long, start long, count int, n long, common boolean, bytes binary"
-        ),
-        "surroundings",
-    )
+    run = docs.join(wanted, "row").select("row", "data", F.explode("runs").alias("run"))
+    own = F.substring("data", (F.col("run.start") + 1).cast("int"), F.col("run.count") + LENGTH - 1)
+    texts = materialize(run.select("row", "run.*", own.alias("bytes")), "surroundings")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
