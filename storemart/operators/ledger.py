@@ -8,6 +8,8 @@ greatest created_date (NULL earliest), then greatest id.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,18 @@ def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def stale_pending_files(files: DataFrame, ledger: DataFrame, as_of: dt.datetime, threshold: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """file_path, modified_at, waiting_hours, last_opened_at: pending files that landed more than ``threshold`` before ``as_of``.
+
+    ``last_opened_at`` is NULL for files that no run ever picked up.
+    """
+    waited = F.unix_micros(F.lit(as_of)) - F.unix_micros("modified_at")
+    df = _with_latest(files, ledger).where(F.col("file_location").isNull() | is_open(F.col("status")))
+    return df.where(waited > threshold // dt.timedelta(microseconds=1)).select(
+        "file_path", "modified_at", F.floor(waited / 3_600_000_000).alias("waiting_hours"), F.col("last_event_at").alias("last_opened_at")
+    )
+
+
 def ledger_unfinished(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """file_path, file_name, opened_at: listed files whose latest event is still open."""
     df = _with_latest(files, ledger)

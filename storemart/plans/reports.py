@@ -7,11 +7,13 @@ dimension tables, and returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.functions.convert import month_start
-from storemart.operators import analytics, audit, enrich, hierarchy, marts, parse, validate
+from storemart.operators import analytics, audit, enrich, hierarchy, marts, parse, shopping, validate
 from storemart.operators import ledger as ledger_ops
 from storemart.plans.context import TablesContext
 
@@ -111,6 +113,11 @@ def ledger_unfinished(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_ops.ledger_unfinished(c.landing.files, c.ledger)
 
 
+def stale_pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return ledger_ops.stale_pending_files(c.landing.files, c.ledger, dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
+
+
 def batch_gate(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
     return ledger_ops.batch_gate(c.landing.files, c.pending, c.catalog)
@@ -269,6 +276,26 @@ def customer_spend_quantiles_approx(spark: SparkSession, folder: str) -> DataFra
     return analytics.customer_spend_quantiles_approx(marts.customer_monthly_mart(c.sales, c.dims))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return shopping.customer_cohort_retention(c.sales, c.dims)
+
+
+def customer_basket_mix(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return shopping.customer_basket_mix(c.sales, c.dims)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return shopping.products_bought_together(c.sales, c.dims)
+
+
+def catalogue_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return shopping.catalogue_discounts(c.sales, c.dims.product)
+
+
 # ---------------------------------------------------------------- hierarchy
 
 
