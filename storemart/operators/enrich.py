@@ -1,8 +1,8 @@
 """Star enrichment: inner joins of the sales to the customer, store and sales-staff dimensions.
 
-Small dimensions (stores, staff, catalogue) are broadcast once their row
-count is checked; the customer dimension grows with the business, so its join
-is a broadcast only when the count allows and otherwise a shuffle join whose
+Small dimensions (stores, staff, catalogue) are broadcast once their
+size is checked; the customer dimension grows with the business, so its join
+is a broadcast only when the size allows and otherwise a shuffle join whose
 hot keys (the walk-in counter account) adaptive execution splits.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemart.operators.sizing import broadcast_if_small, fits_broadcast
+from storemart.operators.sizing import broadcast_if_small
 from storemart.schema import SALES_COLUMNS
 from storemart.sources.tables import Dimensions
 
@@ -108,12 +108,11 @@ def enriched_daily(sales: DataFrame, dims: Dimensions) -> DataFrame:
 def enriched_rollup(sales: DataFrame, dims: Dimensions, keys: list, customer_filter: bool = True) -> DataFrame:
     """Surviving sales totalled by ``keys``: n_rows, n_costed, total_cost (exact sum, NULL when none).
 
-    The store and staff semi joins are broadcasts. When the customer keys
-    also fit a broadcast, their semi join runs before the aggregation, so the
-    only shuffle is the one at the caller's grain, after map-side partial
-    aggregation. Otherwise the sales are first totalled per customer and
-    grain, the much smaller result meets the customer keys in a shuffle
-    join, and the totals are merged. ``customer_filter=False`` leaves the
+    Semi joins drop the sales that miss a dimension before the aggregation, so
+    with broadcast keys the only shuffle is the one at the caller's grain, after
+    map-side partial aggregation. Customer keys too large for a broadcast meet
+    the sales in a shuffle join whose skewed keys adaptive execution splits.
+    ``customer_filter=False`` leaves the
     customer match to the caller (an inner join that adds customer columns).
     """
     df = sales.where(
@@ -130,15 +129,8 @@ def enriched_rollup(sales: DataFrame, dims: Dimensions, keys: list, customer_fil
     customers = key_set(dims.customer, "customer_id", "customer_id")
     if not customer_filter:
         return df.groupBy(*keys).agg(*measures)
-    if fits_broadcast(customers, bound=dims.customer):
-        return df.join(F.broadcast(customers), "customer_id", "left_semi").groupBy(*keys).agg(*measures)
-    keeps_customer = "customer_id" in [k for k in keys if isinstance(k, str)]
-    grain = keys if keeps_customer else ["customer_id", *keys]
-    pre = df.groupBy(*grain).agg(*measures).join(customers, "customer_id", "left_semi")
-    drop = {"n_rows", "n_costed", "total_cost"} | (set() if keeps_customer else {"customer_id"})
-    return pre.groupBy(*[c for c in pre.columns if c not in drop]).agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_costed").alias("n_costed"), F.sum("total_cost").alias("total_cost")
-    )
+    df = df.join(broadcast_if_small(customers), "customer_id", "left_semi")
+    return df.groupBy(*keys).agg(*measures)
 
 
 def orphan_flags(sales: DataFrame, dims: Dimensions) -> DataFrame:

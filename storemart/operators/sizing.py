@@ -1,31 +1,29 @@
-"""Size-checked broadcast: replicate a join side only when its row count is proven small."""
+"""Size-checked broadcast: replicate a join side only when its size is known to be small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest join side, in rows, that is replicated to every task. Beyond it the
-# join shuffles both sides and adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest join side that is replicated to every task, in bytes as the optimizer
+# estimates them from file sizes. Beyond it the join is left to Spark, which
+# shuffles both sides and splits skewed keys.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None) -> bool:
-    """Whether ``df`` (or its cheaper upper ``bound``) has at most ``max_rows`` rows."""
-    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    probe = df if bound is None else bound
-    return probe.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df``; runs no job. Unknown sizes are huge."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it to a shuffle join.
+def broadcast_if_small(df: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast when ``df`` is small, else leave the choice to Spark.
 
-    ``bound`` is an optional cheaper frame with at least as many rows as
-    ``df`` (for example the file listing for a per-file table); it is
-    counted instead. The count stops after ``max_rows + 1`` rows, so
-    checking a large side costs at most that many rows.
+    ``bound`` is an optional frame that ``df`` can't outgrow but whose size is
+    better known (for example the file listing for a per-file table); its
+    estimate is used instead.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows, bound) else df
+    return F.broadcast(df) if estimated_bytes(df if bound is None else bound) <= BROADCAST_MAX_BYTES else df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

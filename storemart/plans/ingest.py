@@ -6,6 +6,7 @@ State lives in one folder per landing root:
   read together with any earlier ledger table given to the job;
 * ``sales/`` - one committed sub-folder per batch, partitioned by sales month,
   with each record's source file;
+* ``batch_files/`` - the source files of each batch; it commits the batch;
 * ``quarantine/`` - raw lines of rejected files, partitioned by reason.
 
 A run appends 'A' events, writes its batch, quarantines rejects, and appends
@@ -30,6 +31,7 @@ from storemart.operators import ledger as ledger_ops
 from storemart.operators import parse, validate
 from storemart.operators.sizing import broadcast_if_small
 from storemart.schema import LEDGER_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
+from storemart.sinks import files as file_sinks
 from storemart.sinks.folders import committed_subfolders
 from storemart.sources.tables import Landing
 
@@ -48,6 +50,10 @@ class IngestState:
     def sales_dir(self) -> str:
         return f"{self.root.rstrip('/')}/sales"
 
+    @property
+    def batch_files_dir(self) -> str:
+        return f"{self.root.rstrip('/')}/batch_files"
+
     @property
     def quarantine_dir(self) -> str:
         return f"{self.root.rstrip('/')}/quarantine"
@@ -107,6 +113,9 @@ STORED_SALES_SCHEMA = T.StructType(
 )
 
 
+BATCH_FILES_SCHEMA = "source_file string, batch_id bigint"
+
+
 def months_filter(month, months: list):
     """Membership in a list of months where None stands for the NULL month."""
     dated = [m for m in months if m is not None]
@@ -121,28 +130,22 @@ def read_sales(
 ) -> DataFrame:
     """The committed sales: for every source file, only the rows of its newest committed batch.
 
-    ``months`` keeps only sales of those months (None for undated sales);
-    the filter is on the stored month column, so it reaches the Parquet scan
-    and skips row groups of other months. The newest-batch rule is decided
-    on all months, so a file's superseded rows never reappear.
+    ``months`` keeps only sales of those months (None for undated sales); the
+    batches are partitioned by month, so no other month is read. Which batch is
+    a file's newest comes from the small list of each batch's files.
     """
-    batches = committed_subfolders(spark, state.sales_dir, "batch=")
-    if not batches:
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in committed_subfolders(spark, state.batch_files_dir, "batch=")]
+    if not names:
         rows = spark.createDataFrame([], STORED_SALES_SCHEMA)
     else:
-        rows = spark.read.schema(STORED_SALES_SCHEMA).parquet(*batches)
+        stored = spark.read.schema(STORED_SALES_SCHEMA).option("basePath", state.sales_dir)
+        rows = stored.parquet(*[f"{state.sales_dir}/{n}" for n in names])
+        listed = spark.read.schema(BATCH_FILES_SCHEMA).parquet(*[f"{state.batch_files_dir}/{n}" for n in names])
+        newest = listed.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
+        rows = rows.join(broadcast_if_small(newest), ["source_file", "batch_id"], "left_semi")
     if months is not None:
-        newest_of = rows.select("source_file", "batch_id")
         rows = rows.where(months_filter(F.col("sales_month"), months))
-        newest = newest_of.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
-        visible = rows.join(broadcast_if_small(newest), ["source_file", "batch_id"], "left_semi")
-        cols = [*SALES_COLUMNS, "source_file", "batch_id", "sales_month"] if with_lineage else SALES_COLUMNS
-        return visible.select(*cols)
-    newest = rows.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
-    visible = rows.join(broadcast_if_small(newest), ["source_file", "batch_id"], "left_semi")
-    if with_lineage:
-        return visible.select(*SALES_COLUMNS, "source_file", "batch_id", "sales_month")
-    return visible.select(*SALES_COLUMNS)
+    return rows.select(*SALES_COLUMNS, *(["source_file", "batch_id", "sales_month"] if with_lineage else []))
 
 
 def sales_months(spark: SparkSession, state: IngestState) -> list:
@@ -151,23 +154,20 @@ def sales_months(spark: SparkSession, state: IngestState) -> list:
 
 
 def write_batch(conformed: DataFrame, state: IngestState, batch_id: int) -> str:
-    """Write one batch of conformed records, with their source file, as a committed folder.
+    """Write one batch of conformed records by sales month, then the list of its source files.
 
-    Rows are sorted by sales month inside each file, so Parquet row-group
-    statistics let a month refresh skip the other months' data.
+    The batch counts once that list is committed.
     """
     path = f"{state.sales_dir}/batch={batch_id}"
-    (
-        conformed.select(
-            *SALES_COLUMNS,
-            F.col("file_path").alias("source_file"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            month_start(F.col("sales_date")).alias("sales_month"),
-        )
-        .sortWithinPartitions("sales_month")
-        .write.mode("overwrite")
-        .parquet(path)
+    rows = conformed.select(
+        *SALES_COLUMNS,
+        F.col("file_path").alias("source_file"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        month_start(F.col("sales_date")).alias("sales_month"),
     )
+    file_sinks.write_partitioned(rows, path, ["sales_month"], replace_all=True)
+    stored = conformed.sparkSession.read.schema(STORED_SALES_SCHEMA).parquet(path)
+    stored.select("source_file", "batch_id").distinct().write.mode("overwrite").parquet(f"{state.batch_files_dir}/batch={batch_id}")
     return path
 
 
@@ -254,7 +254,7 @@ def load_history(spark: SparkSession, landing: Landing, state: IngestState, base
     """
     path = f"{state.sales_dir}/batch={HISTORY_BATCH}"
     if base_ledger is None or path.rstrip("/").rsplit("/", 1)[-1] in {
-        p.rstrip("/").rsplit("/", 1)[-1] for p in committed_subfolders(spark, state.sales_dir, "batch=")
+        p.rstrip("/").rsplit("/", 1)[-1] for p in committed_subfolders(spark, state.batch_files_dir, "batch=")
     }:
         return False
     completed = ledger_ops.latest_state(base_ledger).where(F.col("status") == "C")

@@ -28,9 +28,6 @@ SALES_TEAM_MART_SCHEMA = T.StructType(
 )
 
 CUSTOMER_PARTITIONS = ["sales_date_month"]
-# A month of the customer mart holds a row per active customer, so each month
-# folder is written as several files, split by customer.
-CUSTOMER_FILES_PER_MONTH = 4
 SALES_TEAM_PARTITIONS = ["sales_month", "store_id"]
 
 
@@ -42,20 +39,10 @@ def sales_team_mart_rows(sales: DataFrame, dims: Dimensions) -> DataFrame:
     return marts.sales_incentive(marts.sales_team_monthly_mart(sales, dims))
 
 
-def _static_overwrite_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
-    (
-        df.repartition(*cols, F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_FILES_PER_MONTH)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
-
-
 def publish_customer_mart(mart: DataFrame, table_path: str, folder_path: str) -> None:
     """Replace the mart table and the month-partitioned mart folder with ``mart``."""
     mart.write.mode("overwrite").parquet(table_path)
-    _static_overwrite_partitioned(mart, folder_path, CUSTOMER_PARTITIONS)
+    file_sinks.write_partitioned(mart, folder_path, CUSTOMER_PARTITIONS, replace_all=True)
 
 
 def publish_sales_team_mart(mart: DataFrame, table_path: str, folder_path: str) -> None:
@@ -78,13 +65,7 @@ in_months = ingest.months_filter
 def refresh_customer_mart(sales: DataFrame, dims: Dimensions, months: list, folder_path: str) -> None:
     """Recompute the customer mart for ``months`` over all sales and rewrite only those month partitions."""
     scoped = sales.where(in_months(month_start(F.col("sales_date")), months))
-    file_sinks.write_partitioned(
-        customer_mart_rows(scoped, dims),
-        folder_path,
-        CUSTOMER_PARTITIONS,
-        spread_by="customer_id",
-        files_per_partition=CUSTOMER_FILES_PER_MONTH,
-    )
+    file_sinks.write_partitioned(customer_mart_rows(scoped, dims), folder_path, CUSTOMER_PARTITIONS)
 
 
 def refresh_sales_team_mart(sales: DataFrame, dims: Dimensions, months: list, folder_path: str) -> None:

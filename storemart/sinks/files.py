@@ -44,24 +44,19 @@ def write_partitioned(
     path: str,
     partition_cols: list[str],
     fmt: str = "parquet",
-    spread_by: str | None = None,
-    files_per_partition: int = 1,
+    replace_all: bool = False,
 ) -> None:
     """Write a folder tree, one level per partition column, replacing only the partitions written.
 
-    Rows are hash-partitioned on the partition columns first, so each leaf
-    folder gets one file; with ``spread_by`` a leaf is split into
-    ``files_per_partition`` files by a hash of that column, so a large leaf
-    is written by several tasks.
+    Rows of a leaf folder are brought together first, and adaptive execution
+    splits large leaves: small ones get one file, large ones are written by as
+    many tasks as their size needs. ``replace_all`` replaces the whole tree.
     """
-    keys = [F.col(c) for c in partition_cols]
-    if spread_by and files_per_partition > 1:
-        keys.append(F.pmod(F.xxhash64(spread_by), F.lit(files_per_partition)))
     (
-        df.repartition(*keys)
+        df.hint("rebalance", *[F.col(c) for c in partition_cols])
         .write.format(fmt)
         .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*partition_cols)
         .save(path)
     )

@@ -2,10 +2,13 @@
 pruned scans, partition filters on partitioned reads."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
-from storemart.plans import jobs, publish, reports
+from storemart.operators import marts, parse, validate
+from storemart.plans import ingest, jobs, publish, reports
+from storemart.sources.tables import read_dimensions, read_landing, read_ledger
 
 
 def _plan(df) -> str:
@@ -34,7 +37,33 @@ def test_scans_read_only_the_needed_columns(spark, data_root):
 def test_partitioned_mart_read_prunes_partitions(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     jobs.sales_team_mart_job(spark, folder, root=scratch)
-    df = publish.read_sales_team_mart(spark, f"{scratch}/sales_team_mart").where(F.col("sales_month") == "2023-03")
+    mart = publish.read_sales_team_mart(spark, f"{scratch}/sales_team_mart")
+    df = mart.where(F.col("sales_month") == "2023-03")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(sales_month" in plan
-    assert df.count() == df.where(F.col("sales_month") == "2023-03").count()
+    assert df.count() == [r["sales_month"] for r in mart.collect()].count("2023-03") > 0
+
+
+def test_building_a_mart_starts_no_job(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    landing, dims = read_landing(spark, folder), read_dimensions(spark, folder)
+    spark.sparkContext.setJobGroup("mart-build", "building, not running")
+    try:
+        catalog = validate.file_catalog(landing, with_counts=False)
+        marts.customer_monthly_mart(parse.union_batches(parse.conform_schema(landing, catalog)), dims)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("mart-build")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_reading_one_month_of_sales_reads_no_other(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    state = ingest.IngestState(scratch)
+    ingest.ingest_batch(spark, read_landing(spark, folder), state, read_ledger(spark, folder))
+    days = [r["sales_date"] for r in ingest.read_sales(spark, state).collect()]
+    months = [d.replace(day=1) for d in days if d is not None]
+    month = max(months)
+    assert min(months) < month
+    found = ingest.read_sales(spark, state, months=[month])
+    assert re.search(r"PartitionFilters: \[[^\]]*sales_month", _plan(found))
+    assert found.count() == months.count(month)

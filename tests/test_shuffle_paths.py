@@ -21,7 +21,7 @@ TABLES = ["landing_files", "landing_lines", "staging_ledger", "customer_master",
 def no_broadcast(spark, monkeypatch):
     # Frames cached by earlier tests keep the plans they were built with.
     spark.catalog.clearCache()
-    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_BYTES", -1)
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     old = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
