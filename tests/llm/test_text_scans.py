@@ -136,6 +136,21 @@ def test_repeated_passages_stay_once(spark):
     assert [shared[a:b] for a, b in sentences(shared)] == re.split(r"(?<=\.) ", shared)
 
 
+def test_repeated_words_in_sentences_that_start_differently(spark):
+    rng = random.Random(9)
+    docs = []
+    for i in range(0, 60, 2):
+        passage = words(rng, 51)
+        docs += [(i, f"{words(rng, 20)} {passage} {words(rng, 9)}."), (i + 1, f"{words(rng, 21 + i % 7)} {passage.title()}, {words(rng, 30)}")]
+    texts = dict(docs)
+    rows = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i in range(0, 60, 2):
+        assert rows[i].kept_text == texts[i] and rows[i].n_removed == 0
+        before, after = texts[i + 1].split(), rows[i + 1].kept_text.split()
+        assert 32 <= len(before) - len(after) <= 51 and rows[i + 1].n_removed >= 2
+        assert after[: 21 + i % 7] == before[: 21 + i % 7] and after[-30:] == before[-30:]
+
+
 def test_quality_without_labels(spark):
     rng = random.Random(3)
     good = [prose(rng, rng.randint(4, 30)) for _ in range(400)]
