@@ -96,18 +96,23 @@ def daily_sales_run(
 
     The marts are refreshed and snapshots published after the batch is
     written and before the closing ledger events, so a run that fails before
-    closing is retried as a whole. The first run with a new state also loads
-    the files that ``base_ledger`` calls completed and builds all months.
-    Returns one summary row.
+    closing is retried as a whole. Until a run has published complete marts,
+    each run, also one with nothing pending, builds all months, with the files
+    that ``base_ledger`` calls completed. Returns one summary row.
     """
     customer_dir = f"{marts_root.rstrip('/')}/customer_mart"
     team_dir = f"{marts_root.rstrip('/')}/sales_team_mart"
+    complete_mark = f"{marts_root.rstrip('/')}/all_months_built"
     rows_loaded = [0]
 
     def refresh(result: ingest.RunResult) -> None:
         rows_loaded[0] = result.sales.count()
-        months = result.affected_months
-        if ingest.load_history(spark, landing, state, base_ledger):  # the first run builds whole marts
+        publish_months(result.affected_months)
+
+    def publish_months(months: list) -> None:
+        loaded = ingest.load_history(spark, landing, state, base_ledger)
+        complete = file_sinks.is_marked(spark, complete_mark)
+        if loaded or not complete:
             months = ingest.sales_months(spark, state)
         all_sales = ingest.read_sales(spark, state, months=months)
         refresh_customer_mart(all_sales, dims, months, customer_dir)
@@ -119,9 +124,13 @@ def daily_sales_run(
         file_sinks.publish_snapshot(
             read_sales_team_mart(spark, team_dir), f"{marts_root}/snapshots/sales_team_mart", version, SALES_TEAM_PARTITIONS
         )
+        if not complete:
+            file_sinks.set_mark(spark, complete_mark)
 
     result = ingest.ingest_batch(spark, landing, state, base_ledger, run_at, before_close=refresh)
     if result.outcome == "nothing_pending":
+        if not file_sinks.is_marked(spark, complete_mark):
+            publish_months([])
         row = (result.n_listed, result.n_pending, 0, 0, 0, 0)
     else:
         row = (

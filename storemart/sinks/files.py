@@ -74,6 +74,17 @@ def _fs(spark: SparkSession, path: str):
     return jp, jp.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def set_mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file at ``path``, which tells later runs that a step is complete."""
+    jp, fs = _fs(spark, path)
+    fs.create(jp, True).close()
+
+
+def is_marked(spark: SparkSession, path: str) -> bool:
+    jp, fs = _fs(spark, path)
+    return bool(fs.exists(jp))
+
+
 def epoch_millis(at: float | None = None) -> int:
     return int((time.time() if at is None else at) * 1000)
 

@@ -45,6 +45,31 @@ def test_first_run_adds_sales_of_files_closed_earlier(spark, scratch):
     assert _tree(scratch) == before
 
 
+@pytest.mark.parametrize("pending", [True, False])
+def test_all_months_are_built_after_a_failed_first_run(spark, scratch, monkeypatch, pending):
+    files = {"sales_data/old.csv": [HEADER, "1,121,pen,2023-01-05,1,10,1,10"]}
+    if pending:
+        files["sales_data/new.csv"] = [HEADER, "1,121,pen,2023-03-09,1,10,3,30"]
+    land, at = builders.landing(spark, files), dt.datetime(2023, 3, 6)
+    base = spark.createDataFrame([(1, "old.csv", "sales_data/old.csv", at, at, "C")], LEDGER_SCHEMA)
+    state = ingest.IngestState(f"{scratch}/state")
+    run = lambda: publish.daily_sales_run(spark, land, builders.dims(spark), state, f"{scratch}/marts", base).first()
+
+    def fail(*args):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as m:
+        m.setattr(publish, "refresh_sales_team_mart", fail)
+        with pytest.raises(OSError):
+            run()
+    assert run().n_pending == pending
+    expected = {"2023-01", "2023-03"} if pending else {"2023-01"}
+    for name, read in (("customer_mart", publish.read_customer_mart), ("sales_team_mart", publish.read_sales_team_mart)):
+        month = "sales_date_month" if name == "customer_mart" else "sales_month"
+        for path in (f"{scratch}/marts/{name}", file_sinks.snapshot_path(f"{scratch}/marts/snapshots/{name}", max(file_sinks.list_snapshots(spark, f"{scratch}/marts/snapshots/{name}")))):
+            assert {str(r[month])[:7] for r in read(spark, path).collect()} == expected
+
+
 def test_files_are_read_by_their_exact_names(spark, scratch):
     root = pathlib.Path(scratch)
     (root / "_x").mkdir()
