@@ -110,23 +110,25 @@ def remove_repeated_passages(
     of these, up to 19 words may stay at either end. The order of occurrence is by id, then position. Returns ``doc_id``,
     ``n_sentences``, ``n_removed`` (sentences removed wholly or in part) and
     ``kept_text`` for every row. Null texts stay null; texts shorter than a run, and rows without an id, are
-    returned unchanged. Rows that share an id count as one document: what
-    repeats between them stays.
+    returned unchanged. Rows with the same id and text count as one
+    document; others that share an id are ordered by a hash.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch[at : at + 500]
-                rows = [(d, i, h) for d, t in zip(part["doc_id"], part["text"]) for i, h in enumerate(run_hashes(t, run_length))]
-                yield pd.DataFrame(rows, columns=["doc_id", "position", "run"]).astype({"doc_id": "int64", "position": "int32", "run": "int64"})
-            ids = batch["doc_id"].to_numpy("int64")
+                rows = [(d, k, i, h) for d, k, t in zip(part["doc_id"], part["row_key"], part["text"]) for i, h in enumerate(run_hashes(t, run_length))]
+                types = {"doc_id": "int64", "row_key": "int64", "position": "int32", "run": "int64"}
+                yield pd.DataFrame(rows, columns=list(types)).astype(types)
+            ids, keys = batch["doc_id"].to_numpy("int64"), batch["row_key"].to_numpy("int64")
             for row, word, run in word_runs(batch["text"]):
-                yield pd.DataFrame({"doc_id": ids[row], "position": (word + _WORDS_FROM).astype("int32"), "run": run})
+                yield pd.DataFrame({"doc_id": ids[row], "row_key": keys[row], "position": (word + _WORDS_FROM).astype("int32"), "run": run})
 
-    runs = materialize(docs.where("doc_id is not null").mapInPandas(spans, "doc_id long, position int, run long"), "sentence-runs")
-    place = F.struct("doc_id", "position")
+    runs = materialize(docs.where("doc_id is not null").mapInPandas(spans, "doc_id long, row_key long, position int, run long"), "sentence-runs")
+    place = F.struct("doc_id", "row_key", "position")
     repeated = materialize(
         runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first"),
         "repeated-runs",
@@ -134,7 +136,7 @@ def remove_repeated_passages(
     later = (
         runs.join(repeated, "run")
         .where(place != F.col("first"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "row_key")
         .agg(F.collect_set("position").alias("later"))
     )
 
@@ -146,4 +148,4 @@ def remove_repeated_passages(
         ]
         return pd.DataFrame(rows, columns=["n_sentences", "n_removed", "kept_text"])
 
-    return docs.join(later, "doc_id", "left").select("doc_id", cut("text", "later").alias("cut")).select("doc_id", "cut.*")
+    return docs.join(later, ["doc_id", "row_key"], "left").select("doc_id", cut("text", "later").alias("cut")).select("doc_id", "cut.*")

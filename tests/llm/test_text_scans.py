@@ -151,6 +151,14 @@ def test_repeated_words_in_sentences_that_start_differently(spark):
         assert after[: 21 + i % 7] == before[: 21 + i % 7] and after[-30:] == before[-30:]
 
 
+def test_rows_that_share_an_id_are_cut_apart(spark):
+    rng = random.Random(10)
+    shared, own = prose(rng, 5), prose(rng, 12)
+    docs = [(1, shared), (2, own), (2, prose(rng, 2) + " " + shared), (3, own), (3, own)]
+    rows = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_sentences, r.n_removed) for r in rows) == [(1, 5, 0), (2, 7, 5), (2, 12, 0), (3, 12, 12), (3, 12, 12)]
+
+
 def test_quality_without_labels(spark):
     rng = random.Random(3)
     good = [prose(rng, rng.randint(4, 30)) for _ in range(400)]
