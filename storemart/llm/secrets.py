@@ -98,8 +98,8 @@ def _encoded_keys(text: str) -> list[tuple[str, int, int]]:
     found = []
     for m in _BASE64.finditer(text):
         run = m[0]
-        if not run.startswith(("MI", "MC", "MD", "MF", "MG", "MH", "b3BlbnNzaC1rZXktdjE")):
-            continue  # what any DER sequence of this size, or an OpenSSH key, starts with
+        if not run.startswith(("MB", "MC", "MD", "ME", "MF", "MG", "MH", "MI", "b3BlbnNzaC1rZXktdjE")):
+            continue  # what any DER sequence of 16 bytes or more, or an OpenSSH key, starts with
         packed = re.sub(r"[\r\n=]", "", run)
         data = base64.b64decode(packed[: len(packed) - (len(packed) % 4 == 1)] + "=" * (-len(packed) % 4 % 3))
         if is_openssh_key(data):

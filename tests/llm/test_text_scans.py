@@ -57,6 +57,17 @@ def test_secrets_confirmed_by_structure():
     assert [k for k, _, _ in find_secrets(base64.b64encode(ssh).decode())] == ["openssh_key"]
 
 
+def test_der_keys_of_every_length():
+    starts = set()
+    for size in [*range(16, 120), 300]:
+        key = der(0x30, der(2, b"\1") + der(4, bytes(range(7, 7 + size)) if size < 200 else b"k" * size))
+        encoded = base64.b64encode(key).decode()
+        if len(encoded.rstrip("=")) >= 32:
+            starts.add(encoded[:2])
+            assert find_secrets(f"see {encoded} now") == [("der_key", 4, 4 + len(encoded))]
+    assert starts == {"MB", "MC", "MD", "ME", "MF", "MG", "MH", "MI"}
+
+
 def test_secret_columns(spark):
     docs = spark.createDataFrame([(1, "token: abcdef!"), (2, None), (3, "")], "doc_id long, text string")
     rows = docs.select(secret_spans("text").alias("s"), redacted("text").alias("r")).collect()
