@@ -1,6 +1,6 @@
 """Find licence notices in texts by comparing normalised passages with templates.
 
-A passage is a line, a paragraph or the whole text. Its word pairs and a
+A passage is a line, a sentence, a paragraph or the whole text. Its word pairs and a
 template's are compared by the Dice coefficient. Passages without any word that
 a match must hold, and those whose number of pairs rules out a match with every
 template, are dropped before any comparison. Everything runs as built-in Spark
@@ -115,7 +115,9 @@ def find_licences(
     paragraphs = F.split(body, r"\n\s*\n")
     # Paragraphs and texts of one line are among the lines already.
     longer = F.filter(F.array_union(paragraphs, F.array(body)), lambda p: p.contains("\n"))
-    passages = documents.where(holds_mark(F.col(text), telling)).select(F.col(id_column).alias("doc_id"), F.explode(F.concat(F.split(body, "\n"), longer)).alias("passage"))
+    # A notice may share its line with other sentences, or run over several lines.
+    sentences = F.array_union(F.split(body, r"(?<=[.!?])\s+|\n"), F.split(body, r"(?<=[.!?])\s+"))
+    passages = documents.where(holds_mark(F.col(text), telling)).select(F.col(id_column).alias("doc_id"), F.explode(F.array_union(F.array_union(F.split(body, "\n"), sentences), longer)).alias("passage"))
     gaps = F.length("passage") - F.length(F.translate("passage", " \n\t", ""))
     # Exploding a one-element array computes the pairs once for all conditions.
     fits = lambda found: F.size(found).between(fewest, most) & F.arrays_overlap(found, F.array(*map(F.lit, telling)))

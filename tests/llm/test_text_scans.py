@@ -91,6 +91,19 @@ def test_licences(spark):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_licences_beside_other_sentences(spark):
+    rng = random.Random(5)
+    docs = [
+        (1, "Copyright (c) 2021 Acme Corp. Licensed under the MIT License."),
+        (2, f"{prose(rng, 3)} Released under the MIT License. {prose(rng, 3)}"),
+        (3, f"{prose(rng, 2)} This work is licensed under the GNU\nGeneral Public License, version 3. {prose(rng, 2)}"),
+        (4, f"{prose(rng, 2)} {dict(TEMPLATES)['AGPL']} {prose(rng, 2)}"),
+        (5, prose(rng, 9)),
+    ]
+    found = find_licences(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.licence) for r in found.collect()) == [(1, "MIT"), (2, "MIT"), (3, "GPL"), (4, "AGPL")]
+
+
 def test_licences_like_comparing_with_every_template(spark):
     rng = random.Random(2)
     passages = [" ".join(w for w in body.split() if rng.random() < keep) for keep in (0.95, 0.8, 0.7) for _, body in TEMPLATES]
