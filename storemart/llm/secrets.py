@@ -27,8 +27,16 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-# A base64 run, continued over following lines that hold nothing else.
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+(?=={0,2}(?:\r?\n|$)))*={0,2}")
+# A line break between parts of a key, real or written out as in a string, with indentation.
+_LINE_BREAK = r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n(?:\\\r?\n)?)[ \t]*"
+# A base64 run that starts like a DER sequence of 16 bytes or more or an OpenSSH
+# key, at its first character or after a written-out escape; continued over
+# following lines that hold nothing else.
+_BASE64 = re.compile(
+    r"(?:M[B-I]|b3)(?:(?<![A-Za-z0-9+/]..)|(?<=\\[nrt]..))[A-Za-z0-9+/]{30,}"
+    rf"(?:{_LINE_BREAK}[A-Za-z0-9+/]+(?=={{0,2}}(?:{_LINE_BREAK}|[ \t]*$|[\"'`])))*={{0,2}}"
+)
+_NOT_BASE64 = re.compile(r"\\+[nr]|[\\\s=]")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 _OPENSSH = b"openssh-key-v1\0"
 
@@ -97,10 +105,7 @@ def _is_signed_token(header: str) -> bool:
 def _encoded_keys(text: str) -> list[tuple[str, int, int]]:
     found = []
     for m in _BASE64.finditer(text):
-        run = m[0]
-        if not run.startswith(("MB", "MC", "MD", "ME", "MF", "MG", "MH", "MI", "b3BlbnNzaC1rZXktdjE")):
-            continue  # what any DER sequence of 16 bytes or more, or an OpenSSH key, starts with
-        packed = re.sub(r"[\r\n=]", "", run)
+        packed = _NOT_BASE64.sub("", m[0])
         data = base64.b64decode(packed[: len(packed) - (len(packed) % 4 == 1)] + "=" * (-len(packed) % 4 % 3))
         if is_openssh_key(data):
             found.append(("openssh_key", m.start(), m.end()))

@@ -68,6 +68,15 @@ def test_der_keys_of_every_length():
     assert starts == {"MB", "MC", "MD", "ME", "MF", "MG", "MH", "MI"}
 
 
+def test_keys_in_strings_and_indented_blocks():
+    key = base64.b64encode(der(0x30, der(2, b"\0") + b"".join(der(2, bytes([i + 1]) * 120) for i in range(9)))).decode()
+    for line_break in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t", " \n  ", "\\n\\\n"):
+        body = line_break.join(key[i : i + 64] for i in range(0, len(key), 64))
+        for before, after in (("-----BEGIN RSA PRIVATE KEY-----" + line_break, line_break + "-----END RSA PRIVATE KEY-----"), ('{"pem": "', '"}')):
+            assert find_secrets(before + body + after) == [("der_key", len(before), len(before + body))]
+            assert redact_text(before + body + after, "#") == before + "#" + after
+
+
 def test_secret_columns(spark):
     docs = spark.createDataFrame([(1, "token: abcdef!"), (2, None), (3, "")], "doc_id long, text string")
     rows = docs.select(secret_spans("text").alias("s"), redacted("text").alias("r")).collect()
