@@ -78,6 +78,17 @@ def spanning_roots(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, columns
 
 
+def component_roots(close: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric link matrix the first row of its component (-1: no link)."""
+    roots = np.full(len(close), -1)
+    for root in np.flatnonzero(close.any(axis=1)):
+        front = np.array([root]) if roots[root] < 0 else np.array([], int)
+        while len(front):
+            roots[front] = root
+            front = np.flatnonzero(close[front].any(axis=0) & (roots < 0))
+    return roots
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.93, id_column: str = "vec_id", vector: str = "embedding", label: str = "label"
 ) -> DataFrame:
@@ -174,10 +185,14 @@ def _compare(distinct: DataFrame, size: int, threshold: float) -> DataFrame:
         close = close_pairs(a, b, threshold)
         if itself:
             np.fill_diagonal(close, False)
-        roots = spanning_roots(close)
+        if itself:
+            sides = [(left, close, component_roots(close), right)]
+        else:
+            roots = spanning_roots(close)
+            sides = [(left, close, roots[0], right), (right, close.T, roots[1], left)]
         nodes = left["node"].to_numpy()
         out = []
-        for side, matrix, root, other in ((left, close, roots[0], right), (right, close.T, roots[1], left))[: 1 if itself else 2]:
+        for side, matrix, root, other in sides:
             linked = root >= 0
             out.append(pd.DataFrame({
                 "node": side["node"].to_numpy()[linked], "links": (matrix @ other["copies"].to_numpy())[linked], "root": nodes[root[linked]],

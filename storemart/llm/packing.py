@@ -3,12 +3,15 @@
 Each task packs the documents it reads, in buffers of bounded size, so token
 ids are never shuffled. A document longer than a sequence is first cut into
 full sequences; what is left goes, longest first, into the open sequence with
-the least room that still holds it.
+the least room that still holds it. In the end the emptiest sequences are taken
+apart to fill the rooms of the others, so that little padding remains however
+few documents a task reads.
 """
 
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,10 +21,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # Remainders packed together, at most: their ids are held in memory meanwhile.
 BUFFER_TOKENS = 16_000_000
 
+SMALL_ROOM = 8  # tokens of padding that are not worth cutting a document for
+
 # How byte-level vocabularies split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -82,6 +88,43 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int], l
     return sequence, offset, used
 
 
+def _take(parts: list[tuple[int, int, int]], tokens: int) -> list[tuple[int, int, int]]:
+    """Remove up to so many tokens from the end of a list of parts (piece, start, length) and return them."""
+    taken = []
+    while parts and tokens:
+        piece, start, length = parts.pop()
+        now = min(length, tokens)
+        taken.append((piece, start, now))
+        if now < length:
+            parts.append((piece, start + now, length - now))
+        tokens -= now
+    return taken
+
+
+def fill_rooms(sequences: list[list[tuple[int, int, int]]], capacity: int) -> list[list[tuple[int, int, int]]]:
+    """Fill the rooms of the fullest sequences with parts of the emptiest ones.
+
+    At most one sequence is left with much room; it is cut into sequences whose
+    lengths are powers of two, which need no padding.
+    """
+    size = lambda parts: sum(length for _, _, length in parts)
+    waiting, filled, left = deque(sorted(sequences, key=size)), [], []
+    while waiting or left:
+        target = waiting.pop() if waiting else []
+        room = capacity - size(target)
+        while room >= SMALL_ROOM and (left or waiting):
+            left = left or waiting.popleft()
+            more = _take(left, room)
+            target += more
+            room -= size(more)
+        filled.append(target)
+    if filled and capacity - size(filled[-1]) >= SMALL_ROOM:
+        last = filled.pop()
+        tokens = size(last)
+        filled += [_take(last, 1 << bit) for bit in range(tokens.bit_length()) if tokens >> bit & 1]
+    return filled
+
+
 def _byte_characters() -> dict[str, int]:
     """The character that byte-level vocabularies write for each byte: itself if it is visible, else one from U+0100 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -100,9 +143,18 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoder: tiktoken.Encoding, text: str) -> bytes:
+@lru_cache(maxsize=2)
+def _load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def encode(path: str, text: str) -> bytes:
     """Token ids of a text as little-endian unsigned 32-bit numbers; special tokens written out in it count as such."""
-    return np.array(encoder.encode(text, allowed_special="all"), "<u4").tobytes()
+    try:
+        ids = load_encoder(path).encode(text, allowed_special="all")
+    except ValueError:  # the fast encoder can't split runs of about a million blanks
+        ids = _load_tokenizer(path).encode(text, add_special_tokens=False).ids
+    return np.array(ids, "<u4").tobytes()
 
 
 def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -112,26 +164,34 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id
     followed by ``end_id``. Returns ``doc_id``, ``start`` (the document's tokens
     before the piece), ``ids`` (little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in
     the sequence. Rows are packed one by one, so repeated rows and rows without
-    an id are packed too. An empty table gives no rows.
+    an id are packed too; texts of any length are encoded whole. An empty table
+    gives no rows.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(tokenizer_path)
         first = TaskContext.get().partitionId() << 36
         held, rest, tokens = [], [], 0
         end = end_id.to_bytes(4, "little")
 
         def placed() -> pd.DataFrame:
             nonlocal first, held, rest, tokens
-            sequence, offset, used = best_fit_decreasing([len(p[2]) // 4 for p in rest], capacity)
-            rows = held + [(*p, first + s, o) for p, s, o in zip(rest, sequence, offset)]
-            first += used
+            sequence, _, used = best_fit_decreasing([len(p[2]) // 4 for p in rest], capacity)
+            sequences, rows = [[] for _ in range(used)], held
+            for i, s in enumerate(sequence):
+                sequences[s].append((i, 0, len(rest[i][2]) // 4))
+            for parts in fill_rooms(sequences, capacity):
+                offset = 0
+                for i, start, length in parts:
+                    doc_id, before, ids, n = rest[i]
+                    rows.append((doc_id, before + start, ids[4 * start : 4 * (start + length)], n, first, offset))
+                    offset += length
+                first += 1
             held, rest, tokens = [], [], 0
             return pd.DataFrame(rows, columns=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]).astype({"doc_id": "Int64"})
 
         for batch in batches:
             for doc_id, body in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = (encode(encoder, body) if isinstance(body, str) else b"") + end
+                ids = (encode(tokenizer_path, body) if isinstance(body, str) else b"") + end
                 n = len(ids) // 4
                 full = n - n % capacity
                 for start in range(0, full, capacity):

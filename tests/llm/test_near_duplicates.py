@@ -99,6 +99,32 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, tile):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+@pytest.mark.parametrize("tile", [4, 2048])
+def test_sparse_vector_links_form_whole_groups(spark, monkeypatch, tile):
+    """Pairs, chains and stars have no odd cycles; in the plane, vectors a few degrees apart make them."""
+    monkeypatch.setattr(embedding_links, "TILE", tile)
+    step = np.arccos(0.93) * 0.9
+    place = lambda angle, axis=0: [0.0] * (2 * axis) + [float(np.cos(angle)), float(np.sin(angle))] + [0.0] * (8 - 2 * axis)
+    vectors = [place(0), place(step)]  # an isolated pair
+    vectors += [place(k * step, 1) for k in range(4)]  # a chain of four
+    centre = np.zeros(10)
+    centre[4] = 1.0
+    vectors.append(centre.tolist())  # a star: its points are near the centre only
+    for axis in (5, 6, 7, 8, 9):
+        point = centre * np.cos(step)
+        point[axis] = np.sin(step)
+        vectors.append(point.tolist())
+    rng = np.random.default_rng(5)
+    vectors += [(rng.normal(size=10)).tolist() for _ in range(120)]
+    order = rng.permutation(len(vectors))
+    rows = [(int(i), vectors[k], 1) for i, k in enumerate(order)]
+    unit = np.array([np.array(v) / np.linalg.norm(v) for _, v, _ in rows])
+    links = [(i, j) for i, j in zip(*np.nonzero(unit @ unit.T >= 0.93)) if i != j]
+    groups = components(range(len(rows)), links)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (sum(a == i for a, _ in links), groups[i]) for i in range(len(rows))}
+
+
 def test_close_pairs_gives_up_only_on_distant_pairs():
     rng = np.random.default_rng(1)
     a = rng.normal(size=(60, 64)) * np.geomspace(3, 0.1, 64)
