@@ -17,6 +17,7 @@ from storemart.llm.quality import fit_quality_model
 from storemart.llm.repeated_bytes import remove_repeated_strings
 from storemart.llm.sentence_spans import remove_repeated_passages
 from storemart.llm.simhash import near_duplicate_groups
+from storemart.llm.url_filter import judge_urls
 from storemart.sources.tables import read_table
 
 
@@ -95,3 +96,13 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(F.transform("found", lambda o: o["item_id"]))), ",").alias("benchmark_items"),
         F.array_max(F.transform("found", lambda o: o["equal_words"])).alias("equal_words"),
     )
+
+
+# Sites, and parts of them, that are known to be wanted or not.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages to crawl, by rules for known sites and by the look of the URL elsewhere."""
+    judged = judge_urls(read_table(spark, tables, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
