@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storemart.llm import secrets
 from storemart.llm.decontaminate import benchmark_overlaps
 from storemart.llm.embedding_links import near_duplicate_vectors
+from storemart.llm.filter_audit import filter_interactions, with_failures
 from storemart.llm.language import fit_language_model
 from storemart.llm.licences import find_licences
 from storemart.llm.packing import pack
@@ -106,3 +107,12 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Which pages to crawl, by rules for known sites and by the look of the URL elsewhere."""
     judged = judge_urls(read_table(spark, tables, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def filter_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they could run."""
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    rated = with_failures(read_table(spark, tables, "documents")).join(labels, "doc_id", "left")
+    return filter_interactions(rated, {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copied"})
