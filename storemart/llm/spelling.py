@@ -27,8 +27,8 @@ MAX_BLOCKS = 1 << 24
 _WORDS_PER_BLOCK = 4
 
 _BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2**64
-_PROBES = 2_000_000  # edits looked up together, about
-_HELD_WORDS = 500_000  # different words counted before they are handed on
+_PROBES = 250_000  # edits looked up together, about
+_HELD_WORDS = 50_000  # different words counted before they are handed on
 
 
 def count_words(documents: DataFrame, least_letters: int = 7, least_count: int = 2, text: str = "text") -> DataFrame:
