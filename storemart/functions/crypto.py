@@ -3,42 +3,41 @@
 Values are encrypted as their UTF-8 bytes with AES-GCM (authenticated, a
 fresh random initialisation vector per value) and stored as base64 text.
 Decryption with a wrong key or of an altered ciphertext yields NULL.
+
+A key never becomes part of a plan, since Spark shows and logs plans: it
+travels as the data of a one-row frame, which the expressions look up when
+they run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import hashlib
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 KEY_BYTES = 32
+ROUNDS = 1000
+
+
+def derive_key(passphrase: str, salt: str, rounds: int = ROUNDS) -> bytes:
+    """The 256-bit key that PBKDF2 with HMAC-SHA1 makes of a passphrase and a salt, both as UTF-8."""
+    return hashlib.pbkdf2_hmac("sha1", passphrase.encode("utf-8"), salt.encode("utf-8"), rounds, KEY_BYTES)
 
 
-def _key(key: bytes) -> Column:
+def key_column(spark: SparkSession, key: bytes) -> Column:
+    """The key for :func:`encrypt` and :func:`decrypt`."""
     if len(key) != KEY_BYTES:
         raise ValueError(f"expected a {KEY_BYTES * 8}-bit key, got {len(key) * 8} bits")
-    return F.unhex(F.lit(key.hex()))
+    return spark.createDataFrame([(bytearray(key),)], "key binary").scalar()
 
 
-def encrypt(value: Column, key: bytes) -> Column:
+def encrypt(value: Column, key: Column) -> Column:
     """base64(AES-GCM(utf8(value))); NULL stays NULL."""
-    return F.base64(F.aes_encrypt(F.encode(value, "UTF-8"), _key(key), F.lit("GCM"), F.lit("DEFAULT")))
+    return F.base64(F.aes_encrypt(F.encode(value, "UTF-8"), key, F.lit("GCM"), F.lit("DEFAULT")))
 
 
-def decrypt(token: Column, key: bytes) -> Column:
+def decrypt(token: Column, key: Column) -> Column:
     """The plaintext of a token from :func:`encrypt`; NULL for a wrong key or a damaged token."""
-    plain = F.try_aes_decrypt(F.try_to_binary(token, F.lit("base64")), _key(key), F.lit("GCM"), F.lit("DEFAULT"))
+    plain = F.try_aes_decrypt(F.try_to_binary(token, F.lit("base64")), key, F.lit("GCM"), F.lit("DEFAULT"))
     return F.decode(plain, "UTF-8")
-
-
-# What a key looks like in a plan, whatever its value.
-KEY_TEXT = r"(?i)\b[0-9a-f]{64}\b"
-_REDACTION = "spark.sql.redaction.string.regex"
-
-
-def redact_keys(spark) -> None:
-    """Hide anything that looks like a key in logged plans, besides what the session hides already."""
-    current = spark.conf.get(_REDACTION, None)
-    if not current:
-        spark.conf.set(_REDACTION, KEY_TEXT)
-    elif KEY_TEXT not in current:
-        spark.conf.set(_REDACTION, f"{current}|{KEY_TEXT}")

@@ -31,18 +31,21 @@ def key_reports(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def encrypt_customer_contacts(customer: DataFrame, key: bytes) -> DataFrame:
     """customer_id with phone_number_enc and address_enc."""
+    secret = crypto.key_column(customer.sparkSession, key)
     return customer.select(
         "customer_id",
-        crypto.encrypt(F.col("phone_number"), key).alias("phone_number_enc"),
-        crypto.encrypt(F.col("address"), key).alias("address_enc"),
+        crypto.encrypt(F.col("phone_number"), secret).alias("phone_number_enc"),
+        crypto.encrypt(F.col("address"), secret).alias("address_enc"),
     )
 
 
 def decrypt_customer_contacts(encrypted: DataFrame, key: bytes) -> DataFrame:
+    """The encrypted columns with their clear values; NULL for a wrong key."""
+    secret = crypto.key_column(encrypted.sparkSession, key)
     return encrypted.select(
         "customer_id",
         "phone_number_enc",
         "address_enc",
-        crypto.decrypt(F.col("phone_number_enc"), key).alias("phone_number_plain"),
-        crypto.decrypt(F.col("address_enc"), key).alias("address_plain"),
+        crypto.decrypt(F.col("phone_number_enc"), secret).alias("phone_number_plain"),
+        crypto.decrypt(F.col("address_enc"), secret).alias("address_plain"),
     )

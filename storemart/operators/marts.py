@@ -100,11 +100,12 @@ def sales_incentive(mart: DataFrame, rate: Decimal = Decimal("0.01"), top_n: int
 
     Within each store and month, rank is 1 + the number of sellers with a
     strictly greater total (NULL totals last and tied). Sellers ranked up to
-    ``top_n`` with a total earn round(total * rate, 2), half up; others 0.00.
+    ``top_n`` with a total earn round(total * rate, 2), half up; others 0.00. An
+    incentive beyond the column's range is NULL.
     """
     w = Window.partitionBy("store_id", "sales_month").orderBy(F.col("total_sales").desc_nulls_last())
     ranked = mart.withColumn("rank", F.rank().over(w).cast("int"))
     pay = F.round(F.col("total_sales") * F.lit(Decimal(rate)), 2)
     earns = (F.col("rank") <= top_n) & F.col("total_sales").isNotNull()
-    incentive = F.when(earns, pay).otherwise(F.lit(Decimal("0.00"))).cast("decimal(10,2)")
+    incentive = F.when(earns, pay).otherwise(F.lit(Decimal("0.00"))).try_cast("decimal(10,2)")
     return ranked.withColumn("incentive", incentive).select(*SALES_TEAM_MART_COLUMNS)

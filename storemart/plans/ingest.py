@@ -6,7 +6,8 @@ State lives in one folder per landing root:
   read together with any earlier ledger table given to the job;
 * ``sales/`` - one committed sub-folder per batch, partitioned by sales month,
   with each record's source file;
-* ``batch_files/`` - the source files of each batch; it commits the batch;
+* ``batch_files/`` - the source files of each batch; it commits the batch, or a
+  rewrite that replaces earlier batches;
 * ``quarantine/`` - raw lines of rejected files, partitioned by reason.
 
 A run appends 'A' events, writes its batch, quarantines rejects, and appends
@@ -125,6 +126,40 @@ def months_filter(month, months: list):
     return cond
 
 
+def committed_batches(spark: SparkSession, state: IngestState) -> dict[int, str]:
+    """Batch id -> its list of source files, for every committed batch and rewrite, replaced ones included."""
+    lists = [p for prefix in ("batch=", "rewrite=") for p in committed_subfolders(spark, state.batch_files_dir, prefix)]
+    return {int(p.rstrip("/").rsplit("=", 1)[-1]): p for p in lists}
+
+
+def current_batches(spark: SparkSession, state: IngestState) -> dict[int, str]:
+    """The committed batches without those that the newest rewrite replaced.
+
+    A rewrite's list names the batches it replaces in rows without a source file.
+    """
+    batches = committed_batches(spark, state)
+    rewrites = [b for b, path in batches.items() if "rewrite=" in path.rsplit("/", 1)[-1]]
+    if not rewrites:
+        return batches
+    listed = spark.read.schema(BATCH_FILES_SCHEMA).parquet(batches[max(rewrites)])
+    replaced = {r["batch_id"] for r in listed.where("source_file is null").collect()}
+    return {b: path for b, path in batches.items() if b not in replaced}
+
+
+def current_rows(spark: SparkSession, state: IngestState) -> DataFrame:
+    """Every stored sale once, with its lineage and the ``data_file`` that holds it."""
+    batches = current_batches(spark, state)
+    if not batches:
+        return spark.createDataFrame([], STORED_SALES_SCHEMA).withColumn("data_file", F.lit(None).cast("string"))
+    stored = spark.read.schema(STORED_SALES_SCHEMA).option("basePath", state.sales_dir)
+    rows = stored.parquet(*[f"{state.sales_dir}/batch={b}" for b in batches]).select(
+        *STORED_SALES_SCHEMA.fieldNames(), F.col("_metadata.file_path").alias("data_file")
+    )
+    listed = spark.read.schema(BATCH_FILES_SCHEMA).parquet(*batches.values()).where("source_file is not null")
+    newest = listed.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(broadcast_if_small(newest), ["source_file", "batch_id"], "left_semi")
+
+
 def read_sales(
     spark: SparkSession, state: IngestState, with_lineage: bool = False, months: list | None = None
 ) -> DataFrame:
@@ -134,15 +169,7 @@ def read_sales(
     batches are partitioned by month, so no other month is read. Which batch is
     a file's newest comes from the small list of each batch's files.
     """
-    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in committed_subfolders(spark, state.batch_files_dir, "batch=")]
-    if not names:
-        rows = spark.createDataFrame([], STORED_SALES_SCHEMA)
-    else:
-        stored = spark.read.schema(STORED_SALES_SCHEMA).option("basePath", state.sales_dir)
-        rows = stored.parquet(*[f"{state.sales_dir}/{n}" for n in names])
-        listed = spark.read.schema(BATCH_FILES_SCHEMA).parquet(*[f"{state.batch_files_dir}/{n}" for n in names])
-        newest = listed.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
-        rows = rows.join(broadcast_if_small(newest), ["source_file", "batch_id"], "left_semi")
+    rows = current_rows(spark, state)
     if months is not None:
         rows = rows.where(months_filter(F.col("sales_month"), months))
     return rows.select(*SALES_COLUMNS, *(["source_file", "batch_id", "sales_month"] if with_lineage else []))
@@ -236,8 +263,16 @@ def prepare_run(
     return plan, ledger, ledger_ops.batch_gate(landing.files, plan, plan).first().asDict()
 
 
+# Files that a run names one by one to open no others. Beyond that, as in a first
+# load of a long history, all lines are read and joined with the files.
+MAX_NAMED_FILES = 100_000
+
+
 def only_files(landing: Landing, files: DataFrame) -> Landing:
     """The landing snapshot restricted to the given file paths."""
+    paths = [r["file_path"] for r in files.select("file_path").limit(MAX_NAMED_FILES + 1).collect()]
+    if len(paths) <= MAX_NAMED_FILES:
+        return landing.only(paths)
     keep = broadcast_if_small(files.select("file_path"), bound=landing.files)
     return Landing(landing.files.join(keep, "file_path", "left_semi"), landing.lines.join(keep, "file_path", "left_semi"))
 
@@ -278,7 +313,8 @@ def load_run(landing: Landing, state: IngestState, plan: DataFrame, batch_id: in
 
 def quarantine_run(landing: Landing, state: IngestState, plan: DataFrame, batch_id: int) -> None:
     rejected = plan.where(F.col("verdict") == "rejected")
-    write_quarantine(quarantine_rows(landing, rejected), f"{state.quarantine_dir}/batch={batch_id}")
+    rows = quarantine_rows(only_files(landing, rejected), rejected)
+    write_quarantine(rows, f"{state.quarantine_dir}/batch={batch_id}")
 
 
 def close_run(spark: SparkSession, state: IngestState, plan: DataFrame, base_ledger, at: dt.datetime) -> DataFrame:

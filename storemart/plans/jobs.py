@@ -12,10 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemart.functions import crypto
 from storemart.operators import dimensions as dim_ops
 from storemart.operators import marts
-from storemart.plans import ingest, publish
+from storemart.plans import ingest, publish, sharing
 from storemart.plans.context import TablesContext
 from storemart.schema import CUSTOMER_MART_SCHEMA, DIMENSIONS
 from storemart.session import new_run_dir
@@ -152,15 +151,26 @@ def column_encryption(spark: SparkSession, folder: str, key: bytes | None = None
     """Encrypt customers' phone numbers and addresses, then decrypt them back.
 
     ``key`` is the caller's 256-bit key; without one a random key is drawn
-    for this run. Keys are redacted from logged plans.
+    for this run.
     """
     ctx = TablesContext(spark, folder)
     key = key or os.urandom(32)
-    crypto.redact_keys(spark)
     enc = dim_ops.encrypt_customer_contacts(ctx.dims.customer, key)
     return dim_ops.decrypt_customer_contacts(enc, key)
 
 
+def protected_customer_mart(
+    spark: SparkSession, folder: str, root: str | None = None, passphrase: str = "lantern market 7", salt: str = "salt of june"
+) -> DataFrame:
+    """Publish the customer mart with names, addresses and phone numbers encrypted; return it as published.
+
+    The passphrase and salt given here are examples; callers pass their own.
+    """
+    ctx = TablesContext(spark, folder)
+    out = f"{_root(spark, 'protected-mart', root)}/customer_mart"
+    return sharing.publish_protected_mart(publish.customer_mart_rows(ctx.sales, ctx.dims), out, passphrase, salt)
+
+
 # --------------------------------------------------------------------- jdbc
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"

@@ -35,7 +35,8 @@ def read_frame(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read a folder written by :func:`write_frame` back with a known schema."""
     r = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        r = r.option("header", True).option("escape", '"').option("encoding", "UTF-8")
+        # Quoted values may hold line breaks, so a file can't be split between tasks.
+        r = r.option("header", True).option("escape", '"').option("encoding", "UTF-8").option("multiLine", True)
     return r.load(path).select(*[f.name for f in schema.fields])
 
 

@@ -9,6 +9,7 @@ read from stored tables, as here, or from a live folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,21 @@ from storemart.schema import DIMENSIONS, LEDGER_SCHEMA
 
 @dataclass(frozen=True)
 class Landing:
-    """A landed-files snapshot: the listing and the lines of the listed files."""
+    """A landed-files snapshot: the listing and the lines of the listed files.
+
+    ``read_files`` opens only the files with the given paths; without it their
+    lines are picked from ``lines`` by a filter that reaches the scan.
+    """
 
     files: DataFrame  # file_path, size_bytes, modified_at
     lines: DataFrame  # file_path, line_no, line
+    read_files: Callable[[list[str]], DataFrame] | None = None
+
+    def only(self, paths: list[str]) -> Landing:
+        """The snapshot of some of its files; no line of another file is read."""
+        chosen = F.col("file_path").isin(paths)
+        lines = self.lines.where(chosen) if self.read_files is None else self.read_files(paths)
+        return Landing(self.files.where(chosen), lines)
 
 
 @dataclass(frozen=True)

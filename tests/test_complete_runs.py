@@ -1,12 +1,10 @@
 """The scheduled run publishes complete marts and an idle one leaves no trace; small faults that once lost data."""
 
 import datetime as dt
-import os
 import pathlib
 
 import pytest
 
-from storemart.functions import crypto
 from storemart.functions.csv import strip_cr
 from storemart.operators.ranking import kth_smallest
 from storemart.plans import ingest, publish
@@ -80,19 +78,6 @@ def test_files_are_read_by_their_exact_names(spark, scratch):
     assert {(r.file_path, r.line) for r in lines} == {("g[1].csv", "a"), ("g1.csv", "b")}
 
 
-def test_keys_stay_out_of_settings(spark):
-    setting = "spark.sql.redaction.string.regex"
-    spark.conf.set(setting, "mine")
-    try:
-        key = os.urandom(32)
-        crypto.redact_keys(spark)
-        crypto.redact_keys(spark)
-        assert spark.conf.get(setting) == f"mine|{crypto.KEY_TEXT}"
-        assert not any(key.hex() in str(r) for r in spark.sql("SET -v").collect())
-    finally:
-        spark.conf.unset(setting)
-
-
 @pytest.mark.parametrize("partitions", ["8", "4000"])
 def test_order_statistics_for_any_number_of_partitions(spark, partitions):
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -58,3 +58,10 @@ def test_window_total_matches_mart(spark):
     triples = {(r.customer_id, r.sales_date_month, r.total_sales) for r in rows.collect()}
     assert triples == {(r.customer_id, r.sales_date_month, r.total_sales) for r in mart.collect()}
     assert rows.count() == 6
+
+
+def test_incentive_of_an_extreme_total(spark):
+    rows = [(121, 1, "A", "2023-03", Decimal("9999999999999999.99")), (121, 2, "B", "2023-03", Decimal("5.00")), (122, 2, "B", "2023-03", Decimal("5.00"))]
+    mart = spark.createDataFrame(rows, "store_id long, sales_person_id long, full_name string, sales_month string, total_sales decimal(18,2)")
+    found = {(r.store_id, r.sales_person_id): (r["rank"], r.incentive) for r in marts.sales_incentive(mart).collect()}
+    assert found == {(121, 1): (1, None), (121, 2): (2, Decimal("0.00")), (122, 2): (1, Decimal("0.05"))}

@@ -111,3 +111,10 @@ def test_encryption_round_trip(spark):
     assert "Main" not in out[1].address_enc
     wrong = dim_ops.decrypt_customer_contacts(dim_ops.encrypt_customer_contacts(customers, key), os.urandom(32))
     assert all(r.phone_number_plain is None for r in wrong.collect())
+
+
+def test_csv_keeps_line_breaks_inside_values(spark, scratch):
+    rows = [(1, "Ann", "12, Main St\nBack door", "1", None, None), (2, 'A "B"\n\nC', "\n", "2", None, None)]
+    frame = spark.createDataFrame(rows, CUSTOMER_MART_SCHEMA)
+    file_sinks.write_frame(frame, f"{scratch}/csv", "csv")
+    assert bag(file_sinks.read_frame(spark, f"{scratch}/csv", CUSTOMER_MART_SCHEMA, "csv").collect()) == bag(frame.collect())
