@@ -7,6 +7,8 @@ small catalog (one row per listed file) that later steps join to the lines.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,12 @@ def data_line_counts(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1).groupBy("file_path").agg(F.count(F.lit(1)).alias("data_lines"))
 
 
-def file_catalog(landing: Landing, with_counts: bool = True) -> DataFrame:
+def repaired_names(header: Column) -> Column:
+    """Header names without outer spaces and with A-Z in lower case."""
+    return F.transform(header, lambda name: F.translate(F.trim(name), ascii_uppercase, ascii_lowercase))
+
+
+def file_catalog(landing: Landing, with_counts: bool = True, repaired: bool = False) -> DataFrame:
     """One row per listed file with everything ingestion decides about it.
 
     Columns: file_path, file_name, size_bytes, modified_at, route, header,
@@ -81,17 +88,20 @@ def file_catalog(landing: Landing, with_counts: bool = True) -> DataFrame:
 
     The verdict needs only line 1 of each file; ``with_counts=False`` skips
     the pass over all lines that counts data lines (``data_lines`` is then
-    NULL), which is what record parsing uses.
+    NULL), which is what record parsing uses. ``repaired=True`` judges the
+    files by their repaired header names, and takes '.csv' in any case.
     """
     files = landing.files
     headers = header_lines(landing.lines)
+    if repaired:
+        headers = headers.withColumn("header", repaired_names(F.col("header")))
     df = files.join(headers, "file_path", "left")
     if with_counts:
         df = df.join(data_line_counts(landing.lines), "file_path", "left")
     else:
         df = df.withColumn("data_lines", F.lit(None).cast("bigint"))
     df = (
-        df.withColumn("route", route_column(F.col("file_path")))
+        df.withColumn("route", route_column(F.lower("file_path") if repaired else F.col("file_path")))
         .withColumn(
             "header",
             F.when(F.col("route") == "csv", F.coalesce("header", F.array().cast("array<string>"))),
