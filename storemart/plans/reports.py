@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.functions.convert import month_start
-from storemart.operators import analytics, audit, enrich, hierarchy, marts, parse, shopping, validate
+from storemart.operators import analytics, audit, enrich, hierarchy, marts, parse, repurchase, shopping, validate
 from storemart.operators import ledger as ledger_ops
 from storemart.plans.context import TablesContext
 
@@ -296,6 +296,11 @@ def catalogue_discounts(spark: SparkSession, folder: str) -> DataFrame:
     return shopping.catalogue_discounts(c.sales, c.dims.product)
 
 
+def repurchase_score(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return repurchase.repurchase_score(c.sales, c.dims, as_of=dt.date(2024, 6, 1))
+
+
 # ---------------------------------------------------------------- hierarchy
 
 
