@@ -60,19 +60,26 @@ def _features() -> list[Column]:
 def fit_repurchase_model(examples: DataFrame) -> list[float] | None:
     """Intercept and weights of the features; None when the examples don't hold both outcomes.
 
+    Some months sell more than others to everybody. Each month therefore has a
+    level of its own, so that the weights compare customers within a month; the
+    intercept is that of an average month.
+
     No weight is negative: more and later purchases never lower a score, however
     few the examples. Weights are rounded, so the order in which partial sums
     arrive doesn't show in the scores.
     """
-    outcomes = examples.agg(F.min("bought"), F.max("bought")).first()
-    if outcomes[0] == outcomes[1]:
+    least, most, months = examples.agg(F.min("bought"), F.max("bought"), F.sort_array(F.collect_set("months_ago"))).first()
+    if least == most:
         return None
     n = len(_features())
+    levels = [(F.col("months_ago") == k).cast("double") for k in months]
+    bounds = [0.0] * n + [float("-inf")] * len(levels)
     model = LogisticRegression(
         featuresCol="features", labelCol="bought", family="binomial", regParam=0.001, maxIter=100, tol=1e-9,
-        lowerBoundsOnCoefficients=DenseMatrix(1, n, [0.0] * n),
-    ).fit(examples.select("bought", array_to_vector(F.array(*_features())).alias("features")))
-    return [round(float(w), 4) for w in (model.intercept, *model.coefficients)]
+        lowerBoundsOnCoefficients=DenseMatrix(1, len(bounds), bounds),
+    ).fit(examples.select("bought", array_to_vector(F.array(*_features(), *levels)).alias("features")))
+    weights = [float(w) for w in model.coefficients]
+    return [round(w, 4) for w in (model.intercept + sum(weights[n:]) / len(levels), *weights[:n])]
 
 
 def repurchase_score(sales: DataFrame, dims: Dimensions, as_of: dt.date) -> DataFrame:
