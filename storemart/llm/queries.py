@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.llm import secrets
-from storemart.llm.decontaminate import benchmark_overlaps
+from storemart.llm.decontaminate import benchmark_passages
 from storemart.llm.embedding_links import near_duplicate_vectors
 from storemart.llm.filter_audit import filter_interactions, with_failures
 from storemart.llm.language import fit_language_model
@@ -90,12 +90,10 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the longest such passage."""
-    overlaps = benchmark_overlaps(read_table(spark, tables, "benchmark"))
-    found = read_table(spark, tables, "documents").select("doc_id", overlaps.alias("found")).where(F.size("found") > 0)
-    return found.select(
-        "doc_id",
-        F.array_join(F.array_sort(F.array_distinct(F.transform("found", lambda o: o["item_id"]))), ",").alias("benchmark_items"),
-        F.array_max(F.transform("found", lambda o: o["equal_words"])).alias("equal_words"),
+    found = benchmark_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.groupBy("doc_id").agg(
+        F.array_join(F.array_sort(F.collect_set("benchmark_item")), ",").alias("benchmark_items"),
+        F.max("equal_words").alias("equal_words"),
     )
 
 

@@ -4,10 +4,11 @@ import base64
 import json
 import random
 import re
+import time
 
 import numpy as np
 
-from storemart.llm.decontaminate import benchmark_overlaps, longest_overlap
+from storemart.llm.decontaminate import MASKS, benchmark_passages, best_overlap, longest_overlap
 from storemart.llm.language import fit_language_model
 from storemart.llm.licences import TEMPLATES, find_licences, word_pairs
 from storemart.llm.quality import fit_quality_model
@@ -140,9 +141,66 @@ def test_benchmark_leaks_survive_replaced_words(spark):
     ]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     frame = spark.createDataFrame(docs, "doc_id long, text string")
-    rows = frame.select("doc_id", benchmark_overlaps(benchmark).alias("o")).collect()
-    assert {r.doc_id: [o.item_id for o in r.o] for r in rows} == {1: [0], 2: [1], 3: [], 4: [], 5: [], 6: [], 7: [3, 4]}
-    assert frame.select(benchmark_overlaps(benchmark.limit(0)).alias("o")).where("size(o) > 0").count() == 0
+    rows = benchmark_passages(frame, benchmark).collect()
+    assert sorted((r.doc_id, r.benchmark_item) for r in rows) == [(1, 0), (2, 1), (7, 3), (7, 4)]
+    assert benchmark_passages(frame, benchmark.limit(0)).count() == 0
+    assert benchmark_passages(frame.limit(0), benchmark).count() == 0
+
+
+def brute_force_passages(docs, items, min_words=13, similarity=0.8):
+    """Every pair of a text and an item, at every alignment that leaves some mask's words equal."""
+    found = {}
+    for d, text in docs:
+        for i, item in items:
+            a, b = text.split(), item.split()
+            for shift in range(-len(b), len(a)):
+                start = max(0, -shift)
+                equal = [x == y for x, y in zip(b[start:], a[start + shift :])]
+                seeded = any(
+                    all(equal[p + k] for k, c in enumerate(mask) if c == "1")
+                    for mask in MASKS for p in range(len(equal) - len(mask) + 1)
+                )
+                if seeded:
+                    lo, hi = longest_overlap(np.array(equal), similarity)
+                    if sum(equal[lo:hi]) >= min(min_words, len(b)):
+                        found[d, i] = max(found.get((d, i), (0, 0)), (sum(equal[lo:hi]), hi - lo))
+    return found
+
+
+def test_benchmark_passages_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("storemart.llm.decontaminate.PART_WORDS", 30)  # so that texts fall into several parts
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choice("abcdefgh") * 3 for _ in range(rng.choice([8, 14, 25])))) for i in range(12)]
+    items += [(12, items[0][1]), (13, "same " * 20)]
+    docs = []
+    for d in range(70):
+        text = [rng.choice("abcdefgh") * 3 for _ in range(rng.choice([5, 40, 130]))]
+        passage = [w if rng.random() < 0.9 else "zzz" for w in rng.choice(items)[1].split()]
+        at = rng.randrange(len(text))
+        docs.append((d, " ".join(text[:at] + passage + text[at:])))
+    docs.append((70, "same " * 90))
+    found = benchmark_passages(
+        spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, item string"),
+        spark.createDataFrame([(*i, "x") for i in items + items[:1]], "item_id long, text string, doc_id string"),
+    )
+    rows = {(r.doc_id, r.benchmark_item): (r.equal_words, r.words) for r in found.collect()}
+    assert len(rows) > 30 and rows == brute_force_passages(docs, items)
+
+
+def test_repeated_words_are_compared_in_bounded_time():
+    words = np.full(8_000, 7, np.uint64)
+    started = time.monotonic()
+    assert best_overlap(words, words[:1_000], 0.8) == (1_000, 1_000)
+    assert time.monotonic() - started < 3
+
+
+def test_benchmark_passages_keep_null_and_large_ids(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    big = 2**62 + 1
+    docs = spark.createDataFrame([(None, item), (big, item), (3, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, item), (big, item)], "item_id long, text string")
+    rows = benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.benchmark_item) for r in rows} == {(a, b) for a in (None, big) for b in (None, big)}
 
 
 def test_longest_overlap_is_the_longest():
