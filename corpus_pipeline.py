@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemart.llm.decontaminate import benchmark_overlaps
+from storemart.llm.decontaminate import benchmark_passages
 from storemart.llm.packing import pack
 from storemart.llm.quality import fit_quality_model
 from storemart.llm.secrets import redacted
@@ -38,8 +38,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    return docs.where(F.size(benchmark_overlaps(read_table(spark, sf_dir, "benchmark"))) == 0)
+    """Drop documents that hold a passage of a benchmark item; rows that share an id are judged each on its own."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = benchmark_passages(keyed, read_table(spark, sf_dir, "benchmark"), id_column="_row").select("_row").distinct()
+    # Stored first, so that Spark knows their size and leaves the documents in place when they are few.
+    return keyed.join(materialize(leaks, "benchmark-leaks"), "_row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
