@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storemart.operators import dimensions as dim_ops
 from storemart.operators import marts
-from storemart.plans import ingest, publish, sharing
+from storemart.plans import ingest, payroll, publish, sharing
 from storemart.plans.context import TablesContext
 from storemart.schema import CUSTOMER_MART_SCHEMA, DIMENSIONS
 from storemart.session import new_run_dir
@@ -173,6 +173,13 @@ def protected_customer_mart(
 
 # --------------------------------------------------------------------- jdbc
 
+def incentive_payroll(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store a payroll for every month that is over and in which files landed; return all payments."""
+    ctx = TablesContext(spark, folder)
+    target = _root(spark, "payrolls", root)
+    return payroll.run_payrolls(spark, ctx.conformed, ctx.header_catalog, ctx.dims, target, ingest.now_utc().date())
+
+
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemart.functions.convert import month_start
-from storemart.operators import analytics, audit, enrich, hierarchy, marts, parse, repurchase, shopping, validate
+from storemart.operators import accounts, analytics, audit, enrich, hierarchy, marts, parse, repurchase, shopping, supply, validate
 from storemart.operators import ledger as ledger_ops
 from storemart.plans.context import TablesContext
 
@@ -301,6 +301,21 @@ def repurchase_score(spark: SparkSession, folder: str) -> DataFrame:
     return repurchase.repurchase_score(c.sales, c.dims, as_of=dt.date(2024, 6, 1))
 
 
+def customer_account_merge(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return accounts.customer_account_merge(c.sales, c.dims)
+
+
+def store_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return supply.store_delivery_gaps(c.sales, c.header_catalog, c.dims.store)
+
+
+def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return supply.store_demand_forecast(c.sales, c.dims.store, as_of=dt.date(2024, 6, 1))
+
+
 # ---------------------------------------------------------------- hierarchy
 
 

@@ -31,7 +31,7 @@ def duck(data_root):
 
 REPORTS = [n for n in refsql.names() if hasattr(reports, n)]
 JOBS = ["distinct_rows", "ingest_batch", "ledger_register", "ledger_close", "quarantine_sink", "dimension_load", "daily_sales_run",
-        "customer_mart_job", "file_sink", "snapshot_publish", "sales_team_mart_job", "partitioned_sink"]
+        "customer_mart_job", "incentive_payroll", "file_sink", "snapshot_publish", "sales_team_mart_job", "partitioned_sink"]
 
 
 @pytest.mark.parametrize("name", REPORTS + JOBS)
