@@ -1,7 +1,9 @@
-"""How customers shop: retention by cohort, product mix, baskets, and discounts from the catalogue."""
+"""How customers shop: retention by cohort, product mix, baskets, offers, and discounts from the catalogue."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,3 +122,28 @@ def catalogue_discounts(sales: DataFrame, product: DataFrame) -> DataFrame:
         over_priced(F.col("sold")).cast(EXACT).alias("sold_value"),
     )
     return totals.withColumn("discount", (F.col("list_value") - F.col("sold_value")).cast(EXACT))
+
+
+def product_recommendations(sales: DataFrame, dims: Dimensions, as_of: dt.date, n: int = 5) -> DataFrame:
+    """The ``n`` products with the most buyers that a customer has not bought yet, for every named customer.
+
+    Only sales dated before ``as_of`` are read. A customer who bought k products
+    finds n new ones among the k + n most popular, so each is compared with that
+    many places of the list and not with the whole catalogue. Equally popular
+    products come in the order of their names, which compare without case and
+    surrounding spaces.
+    """
+    product = F.lower(F.trim("product_name"))
+    past = sales.where((F.col("sales_date") < F.lit(as_of)) & (F.col("customer_id") != WALK_IN_CUSTOMER) & (product != ""))
+    bought = enriched_rollup(past, dims, ["customer_id", product.alias("product_name")]).select("customer_id", "product_name")
+    bought = materialize(bought, "bought-products")
+    customers = bought.groupBy("customer_id").agg(F.count("*").cast("int").alias("k"))
+    longest = customers.agg(F.max("k")).first()[0] or 0
+    by_buyers = [F.desc("buyers"), F.asc("product_name")]
+    popular = bought.groupBy("product_name").agg(F.count("*").alias("buyers")).orderBy(*by_buyers).limit(longest + n)
+    # At most as many rows as one customer bought products, plus n.
+    places = F.broadcast(popular.select("product_name", F.row_number().over(Window.orderBy(*by_buyers)).alias("place")))
+    offers = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("k") + n)).alias("place")).join(places, "place")
+    new = offers.join(bought, ["customer_id", "product_name"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= n).select("customer_id", "rank", "product_name")

@@ -301,6 +301,11 @@ def repurchase_score(spark: SparkSession, folder: str) -> DataFrame:
     return repurchase.repurchase_score(c.sales, c.dims, as_of=dt.date(2024, 6, 1))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    c = _ctx(spark, folder)
+    return shopping.product_recommendations(c.sales, c.dims, as_of=dt.date(2024, 6, 1))
+
+
 def customer_account_merge(spark: SparkSession, folder: str) -> DataFrame:
     c = _ctx(spark, folder)
     return accounts.customer_account_merge(c.sales, c.dims)
