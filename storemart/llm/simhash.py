@@ -161,8 +161,9 @@ def near_pairs(prints: DataFrame, distance: int, parts: int = 2) -> DataFrame:
     )
     crowded = sizes.where(F.col("size") > CROWDED).select("part", "value")
     quiet = index.join(crowded, ["part", "value"], "left_anti")
+    # Both sides hold many rows per fingerprint, which the sizes of the stored tables don't show: never broadcast one.
     direct = (
-        probes.join(quiet.select(F.col("node").alias("b"), F.col("fp").alias("fp_b"), "part", "value"), ["part", "value"])
+        probes.join(quiet.select(F.col("node").alias("b"), F.col("fp").alias("fp_b"), "part", "value").hint("merge"), ["part", "value"])
         .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= distance))
         .select("a", "b")
     )

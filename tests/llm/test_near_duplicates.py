@@ -60,6 +60,13 @@ def test_near_pairs_give_the_components_of_all_pairs(spark, monkeypatch, crowded
     assert {i: found.get(i, i) for i in range(len(prints))} == expected
 
 
+def test_the_lookups_of_fingerprint_parts_are_not_broadcast(spark):
+    prints = spark.createDataFrame([(i, i << 20) for i in range(100)], "node long, fp long")
+    plan = near_pairs(prints, 2)._jdf.queryExecution().executedPlan().toString()
+    lookups = [line for line in plan.splitlines() if "Join [part#" in line and "Inner" in line]
+    assert lookups and all("SortMergeJoin" in line for line in lookups)
+
+
 def test_groups_of_odd_documents(spark):
     text = " ".join(f"word{i}" for i in range(300))
     docs = spark.createDataFrame(
