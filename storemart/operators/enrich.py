@@ -73,13 +73,17 @@ def join_sales_team(sales: DataFrame, team: DataFrame) -> DataFrame:
 def star_enrich(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """The 19-column enriched sales: a sale survives only when all three dimensions match.
 
-    The small store and staff joins run first (broadcast, no shuffle) so the
-    one join that may shuffle sees only surviving rows.
+    The one join that may shuffle, with the customers, sees only sales whose
+    store and seller exist, and without the attributes of either: these are
+    broadcast and added last, so a task sorts short rows.
     """
     df = sales.select(*SALE_KEYS)
+    df = df.join(broadcast_if_small(key_set(dims.store, "id", "store_id"), bound=dims.store), "store_id", "left_semi")
+    sellers = key_set(dims.sales_team, "id", "sales_person_id")
+    df = df.join(broadcast_if_small(sellers, bound=dims.sales_team), "sales_person_id", "left_semi")
+    df = df.join(broadcast_if_small(customer_side(dims.customer), bound=dims.customer), "customer_id")
     df = df.join(broadcast_if_small(store_side(dims.store), bound=dims.store), "store_id")
     df = df.join(broadcast_if_small(seller_side(dims.sales_team), bound=dims.sales_team), "sales_person_id")
-    df = df.join(broadcast_if_small(customer_side(dims.customer), bound=dims.customer), "customer_id")
     return df.select(*ENRICHED_COLUMNS)
 
 

@@ -6,9 +6,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from storemart.operators import marts, parse, validate
+from storemart.operators import enrich, marts, parse, validate
 from storemart.plans import ingest, jobs, publish, reports
+from storemart.schema import SALES_SCHEMA
 from storemart.sources.tables import read_dimensions, read_landing, read_ledger
+from tests.builders import dims as people
 
 
 def _plan(df) -> str:
@@ -67,3 +69,15 @@ def test_reading_one_month_of_sales_reads_no_other(spark, data_root, scratch):
     found = ingest.read_sales(spark, state, months=[month])
     assert re.search(r"PartitionFilters: \[[^\]]*sales_month", _plan(found))
     assert found.count() == months.count(month)
+
+
+def test_sales_meet_many_customers_before_they_grow_wide(spark, monkeypatch):
+    keep = lambda df, bound=None: df.hint("merge") if "phone_number" in df.columns else F.broadcast(df)
+    monkeypatch.setattr(enrich, "broadcast_if_small", keep)
+    plan = _plan(enrich.star_enrich(spark.createDataFrame([], SALES_SCHEMA), people(spark)))
+    joins = re.findall(r"(\w+Join) \[(\w+)#\d+L?\], \[\w+#\d+L?\], (\w+)", plan)
+    assert joins == [
+        ("BroadcastHashJoin", "sales_person_id", "Inner"), ("BroadcastHashJoin", "store_id", "Inner"),
+        ("SortMergeJoin", "customer_id", "Inner"),
+        ("BroadcastHashJoin", "sales_person_id", "LeftSemi"), ("BroadcastHashJoin", "store_id", "LeftSemi"),
+    ]
