@@ -34,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_duplicate_groups(keyed, id_column="_row")
     first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row"))
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"]).select(docs.columns)
+    # The ids are as many as the documents kept, too many for a broadcast; removing repeated rows shuffles by them anyway.
+    return keyed.join(first.hint("merge"), "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

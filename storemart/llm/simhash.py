@@ -213,4 +213,5 @@ def near_duplicate_groups(
         distinct.join(linked, "node", "left").select(F.col("fp").alias("fingerprint"), F.coalesce("component", "node").alias("component_id")),
         "fingerprint-classes",
     )
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # A row per distinct text: as a broadcast it would grow with the documents and fill the driver.
+    return prints.join(classes.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -29,6 +29,12 @@ def test_one_row_of_each_group_stays(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
 
 
+def test_near_duplicate_removal_broadcasts_no_table_of_documents(spark):
+    docs = documents(spark, [(1, prose("apple")), (2, prose("bridge")), (3, prose("bridge"))])
+    plan = corpus_pipeline.drop_near_duplicates(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_poor_documents_go_and_good_ones_stay(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = read_table(spark, folder, "documents")
