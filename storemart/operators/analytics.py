@@ -21,14 +21,20 @@ TERCILES = [1 / 3, 2 / 3]
 
 
 def customer_lifetime_summary(sales: DataFrame, dims: Dimensions) -> DataFrame:
+    """First and last purchase, counts, spend and stores visited per customer.
+
+    A customer's days and stores are few, so they are counted as sets: counting
+    two columns' distinct values side by side would triple the rows to group.
+    """
     daily = enriched_daily(sales, dims)
+    n_distinct = lambda name: F.size(F.collect_set(name)).cast("bigint")
     return daily.groupBy("customer_id").agg(
         F.min("sales_date").alias("first_purchase"),
         F.max("sales_date").alias("last_purchase"),
         F.sum("n_rows").cast("bigint").alias("n_sales"),
-        F.count_distinct("sales_date").alias("n_days"),
+        n_distinct("sales_date").alias("n_days"),
         F.sum("total_cost").try_cast("decimal(18,2)").alias("total_spend"),
-        F.count_distinct("store_id").alias("n_stores"),
+        n_distinct("store_id").alias("n_stores"),
     )
 
 

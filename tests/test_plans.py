@@ -6,10 +6,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from storemart.operators import enrich, marts, parse, validate
+from storemart.operators import analytics, enrich, marts, parse, validate
 from storemart.plans import ingest, jobs, publish, reports
 from storemart.schema import SALES_SCHEMA
 from storemart.sources.tables import read_dimensions, read_landing, read_ledger
+from tests.builders import HEADER, landing
 from tests.builders import dims as people
 
 
@@ -81,3 +82,12 @@ def test_sales_meet_many_customers_before_they_grow_wide(spark, monkeypatch):
         ("SortMergeJoin", "customer_id", "Inner"),
         ("BroadcastHashJoin", "sales_person_id", "LeftSemi"), ("BroadcastHashJoin", "store_id", "LeftSemi"),
     ]
+
+
+def test_customer_days_and_stores_are_counted_without_multiplying_rows(spark):
+    files = {"d/a.csv": [HEADER, "1,121,pen,2023-03-05,1,10,2,20.00", "1,122,pen,2023-03-05,1,10,2,20.00", "1,121,pen,,1,10,2,"]}
+    land = landing(spark, files)
+    sales = parse.union_batches(parse.conform_schema(land, validate.file_catalog(land)))
+    summary = analytics.customer_lifetime_summary(sales, people(spark))
+    assert "Expand" not in summary._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.n_sales, r.n_days, r.n_stores) for r in summary.collect()] == [(3, 1, 2)]
