@@ -156,6 +156,15 @@ def test_pending_files_reach_the_scan_of_stored_lines(spark, scratch):
     assert {r.file_path for r in scoped.lines.collect()} == {"d/1.csv"}
 
 
+def test_very_many_files_are_not_named_in_a_filter(spark):
+    land = landing(spark, {f"d/{i}.csv": [HEADER, SALES["d/c.csv"][0]] for i in range(3)})
+    scoped = land.only(["d/1.csv", *(f"e/{i}.csv" for i in range(2_000))])
+    for rows in (scoped.files, scoped.lines):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "LeftSemi" in plan and " IN" not in plan
+        assert {r.file_path for r in rows.collect()} == {"d/1.csv"}
+
+
 def test_many_pending_files_are_joined(spark, scratch, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_NAMED_FILES", 1)
     _, state = loaded(spark, scratch, SALES)
