@@ -63,10 +63,13 @@ def distinct_rows(enriched: DataFrame, mart: DataFrame, dims: Dimensions) -> Dat
     customer and month, the same rows as :func:`customer_monthly_mart`.
 
     The per-sale totals come from :func:`customer_month_window_total` (an
-    aggregate joined back, not a window), and ``distinct`` aggregates
-    map-side, so repeated sales collapse before the shuffle.
+    aggregate joined back, not a window). A customer's sales of one month are
+    equal in every column of the mart, so all but one are removed before that
+    join: no task has to sort the many sales of the walk-in customer.
     """
-    rows = customer_month_window_total(enriched, mart)
+    repeated = ["customer_id", "sales_date_month"]
+    sales = enriched.withColumn("sales_date_month", month_start(F.col("sales_date"))).dropDuplicates(repeated)
+    rows = customer_month_window_total(sales, mart)
     contacts = broadcast_if_small(
         dims.customer.select(
             "customer_id", full_name(F.col("first_name"), F.col("last_name")).alias("full_name"), "address",
