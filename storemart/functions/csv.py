@@ -22,7 +22,7 @@ BOM = "﻿"
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def strip_bom(line: Column) -> Column:

@@ -39,16 +39,25 @@ def sales_team_mart_rows(sales: DataFrame, dims: Dimensions) -> DataFrame:
     return marts.sales_incentive(marts.sales_team_monthly_mart(sales, dims))
 
 
+def _stored(mart: DataFrame, table_path: str) -> DataFrame:
+    """Replace the table with ``mart`` and read it back, so that the folder is written without computing the mart again."""
+    mart.write.mode("overwrite").parquet(table_path)
+    return mart.sparkSession.read.schema(mart.schema).parquet(table_path)
+
+
+def _write_sales_team_folder(mart: DataFrame, folder_path: str) -> None:
+    """A leaf holds the sellers of one store in one month."""
+    file_sinks.write_partitioned(mart, folder_path, SALES_TEAM_PARTITIONS, small_leaves=True)
+
+
 def publish_customer_mart(mart: DataFrame, table_path: str, folder_path: str) -> None:
     """Replace the mart table and the month-partitioned mart folder with ``mart``."""
-    mart.write.mode("overwrite").parquet(table_path)
-    file_sinks.write_partitioned(mart, folder_path, CUSTOMER_PARTITIONS, replace_all=True)
+    file_sinks.write_partitioned(_stored(mart, table_path), folder_path, CUSTOMER_PARTITIONS, replace_all=True)
 
 
 def publish_sales_team_mart(mart: DataFrame, table_path: str, folder_path: str) -> None:
     """Replace the mart table; rewrite the (sales_month, store_id) partitions the mart covers."""
-    mart.write.mode("overwrite").parquet(table_path)
-    file_sinks.write_partitioned(mart, folder_path, SALES_TEAM_PARTITIONS)
+    _write_sales_team_folder(_stored(mart, table_path), folder_path)
 
 
 def read_customer_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +81,7 @@ def refresh_sales_team_mart(sales: DataFrame, dims: Dimensions, months: list, fo
     """Recompute totals, ranks and incentives for ``months`` and rewrite only their partitions."""
     texts = [m.strftime("%Y-%m") if m is not None else None for m in months]
     scoped = sales.where(in_months(month_text(F.col("sales_date")), texts))
-    file_sinks.write_partitioned(sales_team_mart_rows(scoped, dims), folder_path, SALES_TEAM_PARTITIONS)
+    _write_sales_team_folder(sales_team_mart_rows(scoped, dims), folder_path)
 
 
 SUMMARY_SCHEMA = T.StructType(

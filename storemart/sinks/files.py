@@ -46,15 +46,21 @@ def write_partitioned(
     partition_cols: list[str],
     fmt: str = "parquet",
     replace_all: bool = False,
+    small_leaves: bool = False,
 ) -> None:
     """Write a folder tree, one level per partition column, replacing only the partitions written.
 
     Rows of a leaf folder are brought together first, and adaptive execution
     splits large leaves: small ones get one file, large ones are written by as
     many tasks as their size needs. ``replace_all`` replaces the whole tree.
+    ``small_leaves`` is for trees of many leaves with few rows each, where most
+    of the time goes into creating files: the leaves are dealt over all cores,
+    however little data they hold, and each gets one file.
     """
+    leaf = [F.col(c) for c in partition_cols]
+    cores = df.sparkSession.sparkContext.defaultParallelism
     (
-        df.hint("rebalance", *[F.col(c) for c in partition_cols])
+        (df.repartition(cores, *leaf) if small_leaves else df.hint("rebalance", *leaf))
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from storemart.functions.csv import split_record
+from storemart.functions import convert
+from storemart.functions.csv import split_record, strip_cr
 from storemart.operators import parse, validate
 from tests.builders import HEADER, landing
 
@@ -100,3 +101,19 @@ def test_union_is_a_bag_and_empty_without_accepted_files(spark):
     none = landing(spark, {"a/x.txt": ["x"]})
     empty = parse.union_batches(parse.conform_schema(none, validate.file_catalog(none)))
     assert empty.count() == 0 and len(empty.columns) == 9
+
+
+def test_numbers_are_judged_without_patterns(spark):
+    cases = {
+        " 12 ": (12, 12), "+7": (7, 7), "-7": (-7, -7), "1.5": (None, Decimal("1.50")), ".5": (None, Decimal("0.50")),
+        "3.": (None, 3), ".": (None, None), "+": (None, None), "": (None, None), "4e3": (None, None), "4E3": (None, None),
+        "\t12": (None, None), "12\r": (None, None), "1\u0663": (None, None), "1 2": (None, None), "9" * 20: (None, None),
+    }
+    text = F.col("text")
+    df = spark.createDataFrame([(c,) for c in cases], "text string").select(
+        "text", convert.to_long(text).alias("n"), convert.to_price(text).alias("d"), strip_cr(text).alias("line")
+    )
+    assert {r.text: (r.n, r.d) for r in df.collect()} == cases
+    assert {r.text for r in df.collect() if r.line != r.text} == {"12\r"}
+    plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "rlike" not in plan and "regexp" not in plan

@@ -118,3 +118,19 @@ def test_csv_keeps_line_breaks_inside_values(spark, scratch):
     frame = spark.createDataFrame(rows, CUSTOMER_MART_SCHEMA)
     file_sinks.write_frame(frame, f"{scratch}/csv", "csv")
     assert bag(file_sinks.read_frame(spark, f"{scratch}/csv", CUSTOMER_MART_SCHEMA, "csv").collect()) == bag(frame.collect())
+
+
+def test_a_mart_is_computed_once_for_table_and_folder(spark, scratch):
+    mart = _mart(spark).withColumn("full_name", F.expr("uuid()"))  # differs whenever it is computed
+    publish.publish_customer_mart(mart, f"{scratch}/table", f"{scratch}/folder")
+    table = spark.read.parquet(f"{scratch}/table").select(*mart.columns)
+    assert bag(table.collect()) == bag(publish.read_customer_mart(spark, f"{scratch}/folder").collect())
+
+
+def test_small_leaves_are_written_by_several_tasks(spark, scratch):
+    df = spark.range(40).select((F.col("id") % 20).alias("leaf"), "id")
+    file_sinks.write_partitioned(df, scratch, ["leaf"], small_leaves=True)
+    written = [(folder, f) for folder, _, found in os.walk(scratch) for f in found if f.startswith("part-")]
+    assert len(written) == len({folder for folder, _ in written}) == 20
+    assert len({f.split("-")[1] for _, f in written}) > 1
+    assert spark.read.parquet(scratch).count() == 40
