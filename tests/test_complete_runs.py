@@ -94,3 +94,15 @@ def test_one_carriage_return_and_outer_spaces(spark, scratch):
     assert [r[0] for r in frame.select(strip_cr(frame.line)).collect()] == ["a\r", " b "]
     file_sinks.write_frame(frame.where("line = ' b '"), f"{scratch}/csv", "csv")
     assert file_sinks.read_frame(spark, f"{scratch}/csv", frame.schema, "csv").first().line == " b "
+
+
+def test_the_history_is_judged_once(spark, scratch, monkeypatch):
+    land = builders.landing(spark, {"d/old.csv": [HEADER, "1,121,pen,2023-03-05,1,10,2,20"]})
+    at = dt.datetime(2023, 3, 6)
+    base = spark.createDataFrame([(1, "old.csv", "d/old.csv", at, at, "C")], LEDGER_SCHEMA)
+    state = ingest.IngestState(f"{scratch}/state")
+    plans = []
+    original = ingest.load_run
+    monkeypatch.setattr(ingest, "load_run", lambda landing, state, plan, batch: (plans.append(plan), original(landing, state, plan, batch)))
+    assert ingest.load_history(spark, land, state, base)
+    assert plans[0].inputFiles() and ingest.read_sales(spark, state).count() == 1
